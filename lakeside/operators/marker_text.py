@@ -46,7 +46,11 @@ def run_length(seed: Column, line_id: Column, run: Column) -> Column:
     return F.lit(MIN_RUN) + F.pmod(F.xxhash64(seed, line_id, run), F.lit(MAX_RUN - MIN_RUN + 1))
 
 
-def encode_column(text: Column, line_id: Column, seed: int = 0) -> Column:
+def encode_column(text: Column, line_id: Column, seed: int = 0,
+                  fixed_run: int | None = None) -> Column:
+    """The encoded text; ``fixed_run`` makes every run that long instead of pseudo-random."""
+    if fixed_run is not None and not MIN_RUN <= fixed_run <= MAX_RUN:
+        raise ValueError(f"run length must be in {MIN_RUN}..{MAX_RUN}")
     toks = tokens(text)
     n = F.size(toks)
     seed_col = F.lit(seed).cast("bigint")
@@ -55,7 +59,8 @@ def encode_column(text: Column, line_id: Column, seed: int = 0) -> Column:
                     F.array().cast("array<struct<start:int,len:int>>").alias("runs"))
 
     def step(acc, j):
-        length = run_length(seed_col, line_id, j).cast("int")
+        length = (F.lit(fixed_run) if fixed_run is not None
+                  else run_length(seed_col, line_id, j)).cast("int")
         fits = acc["pos"] + length <= n
         grown = F.struct((acc["pos"] + length).alias("pos"),
                          F.concat(acc["runs"], F.array(F.struct(acc["pos"].alias("start"),
@@ -79,12 +84,14 @@ def encode_column(text: Column, line_id: Column, seed: int = 0) -> Column:
 
 
 def encode(lines: DataFrame, id_column: str = "line_id", column: str = "value",
-           seed: int = 0) -> DataFrame:
+           seed: int = 0, fixed_run: int | None = None) -> DataFrame:
     """Insert markers into ``column``; run lengths depend only on (seed, id, run number)."""
-    return lines.withColumn(column, encode_column(F.col(column), F.col(id_column), seed))
+    return lines.withColumn(column, encode_column(F.col(column), F.col(id_column), seed,
+                                                  fixed_run))
 
 
 def write_encoded_text(lines: DataFrame, path: str, id_column: str = "line_id",
-                       column: str = "value", seed: int = 0) -> None:
+                       column: str = "value", seed: int = 0,
+                       fixed_run: int | None = None) -> None:
     """Encode and write the lines as text files, one line per row."""
-    write_lines(encode(lines, id_column, column, seed), path, column)
+    write_lines(encode(lines, id_column, column, seed, fixed_run), path, column)
