@@ -46,48 +46,60 @@ def run_length(seed: Column, line_id: Column, run: Column) -> Column:
     return F.lit(MIN_RUN) + F.pmod(F.xxhash64(seed, line_id, run), F.lit(MAX_RUN - MIN_RUN + 1))
 
 
-def encode_column(text: Column, line_id: Column, seed: int = 0,
-                  fixed_run: int | None = None) -> Column:
-    """The encoded text; ``fixed_run`` makes every run that long instead of pseudo-random."""
+def _check_run(fixed_run: int | None) -> None:
     if fixed_run is not None and not MIN_RUN <= fixed_run <= MAX_RUN:
         raise ValueError(f"run length must be in {MIN_RUN}..{MAX_RUN}")
-    toks = tokens(text)
-    n = F.size(toks)
+
+
+def _complete_runs(toks: Column, n: Column, line_id: Column, seed: int,
+                   fixed_run: int | None) -> Column:
+    """``array<struct<start, len>>`` of the complete runs of a line's ``n`` tokens."""
     seed_col = F.lit(seed).cast("bigint")
-    # Fold over candidate runs: keep (next start, starts and lengths of complete runs).
     init = F.struct(F.lit(0).alias("pos"),
                     F.array().cast("array<struct<start:int,len:int>>").alias("runs"))
 
     def step(acc, j):
         length = (F.lit(fixed_run) if fixed_run is not None
                   else run_length(seed_col, line_id, j)).cast("int")
-        fits = acc["pos"] + length <= n
         grown = F.struct((acc["pos"] + length).alias("pos"),
                          F.concat(acc["runs"], F.array(F.struct(acc["pos"].alias("start"),
                                                                 length.alias("len")))).alias("runs"))
-        return F.when(acc["pos"] + F.lit(MIN_RUN) > n, acc).when(fits, grown).otherwise(
-            F.struct((n + F.lit(1)).alias("pos"), acc["runs"].alias("runs")))
+        # Once a run does not fit, the line is done: park pos past the end.
+        return (F.when(acc["pos"] + F.lit(MIN_RUN) > n, acc)
+                .when(acc["pos"] + length <= n, grown)
+                .otherwise(F.struct((n + F.lit(1)).alias("pos"), acc["runs"].alias("runs"))))
+
+    steps = F.sequence(F.lit(0), F.greatest(F.floor(n / 2), F.lit(0)).cast("int"))
+    return F.aggregate(steps, init, step)["runs"]
 
-    folded = F.aggregate(F.sequence(F.lit(0), F.greatest(n / 2, F.lit(0)).cast("int")), init, step)
 
+def _assemble(toks: Column, n: Column, runs: Column) -> Column:
+    """Tokens of each complete run followed by its marker, then the tokens of the tail."""
     def emit(run):
         part = F.slice(toks, run["start"] + 1, run["len"])
         words = F.size(F.filter(part, lambda t: ~t.rlike(MARKER_TOKEN)))
         marker = F.concat(F.lit("g"), F.repeat(F.lit("e"), words), F.lit("k"))
         return F.concat(part, F.array(marker))
 
-    runs = folded["runs"]
     covered = F.aggregate(runs, F.lit(0), lambda acc, r: acc + r["len"])
-    body = F.flatten(F.transform(runs, emit))
     tail = F.slice(toks, covered + 1, F.greatest(n - covered, F.lit(0)))
-    return F.array_join(F.concat(body, tail), " ")
+    return F.array_join(F.concat(F.flatten(F.transform(runs, emit)), tail), " ")
 
 
 def encode(lines: DataFrame, id_column: str = "line_id", column: str = "value",
            seed: int = 0, fixed_run: int | None = None) -> DataFrame:
-    """Insert markers into ``column``; run lengths depend only on (seed, id, run number)."""
-    return lines.withColumn(column, encode_column(F.col(column), F.col(id_column), seed,
-                                                  fixed_run))
+    """Insert markers into ``column``; run lengths depend only on (seed, id, run number).
+
+    Tokens, their count and the run boundaries are computed as columns one after another, so
+    the folds work on ready arrays instead of re-splitting the line at every step.
+    """
+    _check_run(fixed_run)
+    staged = (lines.withColumn("_toks", tokens(F.col(column)))
+              .withColumn("_n", F.size("_toks"))
+              .withColumn("_runs", _complete_runs(F.col("_toks"), F.col("_n"),
+                                                  F.col(id_column), seed, fixed_run)))
+    return (staged.withColumn(column, _assemble(F.col("_toks"), F.col("_n"), F.col("_runs")))
+            .drop("_toks", "_n", "_runs"))
 
 
 def write_encoded_text(lines: DataFrame, path: str, id_column: str = "line_id",

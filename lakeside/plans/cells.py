@@ -12,9 +12,10 @@ from lakeside.sources.tables import read_table_in_stored_order, save_as_table
 # Row key of the session's single-row read.
 SESSION_KEY = "Roster-0000000"
 SESSION_RANGES = (("scan1", "Jack", "Tom"), ("scan2", "Jack", "Rose"))
-# Ids resolved by the lookup job unless others are given: two students of the table, an id
-# no student has, and a missing id.
-DEFAULT_LOOKUP_IDS = ("20210000000001", "20210000000002", "no-such-id", None)
+# Ids resolved by the lookup job unless others are given: student ids of the table (one of
+# them held by many rows, one asked twice), an id no student has, and a missing id.
+DEFAULT_LOOKUP_IDS = ("20260000000003", "20260000000007", "20269999999999", "20260000000003",
+                      "no-such-id", None)
 
 
 def read_puts(spark: SparkSession, tables_dir: str) -> DataFrame:

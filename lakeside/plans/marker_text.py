@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeside.operators import marker_text as ops
 from lakeside.session import new_folder
-from lakeside.sources.tables import read_table
+from lakeside.sources.tables import read_table, spread_if_narrow
 
 
 def marker_text_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.decode(read_table(spark, tables_dir, "marked_lines"))
+    return ops.decode(spread_if_narrow(read_table(spark, tables_dir, "marked_lines")))
 
 
 def marker_text_encode(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Encode every line, write the encoded text files, and return the encoded rows."""
-    lines = read_table(spark, tables_dir, "marked_lines")
+    lines = spread_if_narrow(read_table(spark, tables_dir, "marked_lines"))
     ops.write_encoded_text(lines, new_folder(spark, "marked-text"), seed=seed)
     return ops.encode(lines, seed=seed)
 
