@@ -19,7 +19,7 @@ def _plan(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain(mode="extended")
-    return out.getvalue()
+    return out.getvalue().split("== Physical Plan ==", 1)[1]
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda j: j.__name__)
