@@ -6,7 +6,9 @@ a later write would. Puts carry ``seq``, their stored position (file, then row w
 to decide that tie. Puts that name an undeclared family are set aside and change nothing.
 
 The state is a plain Parquet table sorted by ``row_key``, so key lookups and range scans become
-pushed-down filters that skip row groups. Keys compare as UTF-8 bytes, Spark's default string
+pushed-down filters that skip row groups. A named :class:`CellTable` keeps every state it has
+had as a partition ``state_version`` and reads only the newest one (partition pruning), so a
+put never overwrites or deletes files. Keys compare as UTF-8 bytes, Spark's default string
 order, so upper case sorts before lower case and accented letters after all ASCII.
 """
 
@@ -17,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeside.session import new_folder
 from lakeside.sources.tables import drop_table
 
 # Column families of the student table.
@@ -26,6 +29,7 @@ COORDINATE = ["row_key", "family", "qualifier"]
 STATE_DDL = ("row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT, "
              "seq STRUCT<file: STRING, row: BIGINT>")
 STATE_COLUMNS = CELL_COLUMNS + ["seq"]
+VERSION = "state_version"
 FAMILIES_PROPERTY = "cell.families"
 
 
@@ -124,7 +128,9 @@ class CellTable:
     """A named cell table in the catalog with declared column families.
 
     ``create`` is a no-op for an existing table, even with other families; ``drop`` of an
-    absent table is a no-op too.
+    absent table is a no-op too. The table is external (stored at a given location, by default
+    a fresh folder under the scratch root): dropping it removes the catalog entry and leaves the
+    files, and each ``put`` adds a new state version instead of rewriting the old one.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -134,9 +140,13 @@ class CellTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def create(self, families: Iterable[str] = DECLARED_FAMILIES) -> None:
+    def create(self, families: Iterable[str] = DECLARED_FAMILIES, location: str | None = None) -> None:
+        if self.exists():
+            return
         fams = ",".join(families)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({STATE_DDL}) USING parquet "
+        where = location or new_folder(self.spark, "cell-table")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({STATE_DDL}, {VERSION} BIGINT) "
+                       f"USING parquet PARTITIONED BY ({VERSION}) LOCATION '{where}' "
                        f"TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{fams}')")
 
     def families(self) -> tuple[str, ...]:
@@ -144,19 +154,32 @@ class CellTable:
                  self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
         return tuple(f for f in props.get(FAMILIES_PROPERTY, "").split(",") if f)
 
+    def latest_version(self) -> int | None:
+        """The newest state version; the partition list is metadata, one entry per put."""
+        versions = [int(r[0].split("=", 1)[1])
+                    for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return max(versions) if versions else None
+
     def cells(self) -> DataFrame:
-        return self.spark.table(self.name)
+        """The current cells: the newest state version only."""
+        version = self.latest_version()
+        table = self.spark.table(self.name)
+        if version is None:
+            return table.where(F.lit(False)).drop(VERSION)
+        return table.where(F.col(VERSION) == F.lit(version)).drop(VERSION)
 
     def put(self, puts: DataFrame) -> DataFrame:
-        """Apply a batch of puts and store the new state sorted by row key.
+        """Apply a batch of puts and store the new state, sorted by row key, as a new version.
 
-        The new state is checkpointed before it overwrites the table it was read from. Returns
-        the puts that were set aside.
+        The new state is checkpointed first, so it no longer depends on the version it was
+        computed from. Returns the puts that were set aside.
         """
         families = self.families()
+        version = (self.latest_version() or 0) + 1
         new_state = merge_puts(self.cells(), puts, families).checkpoint()
-        (new_state.orderBy(*COORDINATE).select(*STATE_COLUMNS)
-         .write.mode("overwrite").insertInto(self.name, overwrite=True))
+        (new_state.orderBy(*COORDINATE)
+         .select(*STATE_COLUMNS, F.lit(version).cast("bigint").alias(VERSION))
+         .write.insertInto(self.name))
         return undeclared(puts, families)
 
     def get(self, keys: Iterable[str], family: str) -> DataFrame:
