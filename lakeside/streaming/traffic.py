@@ -41,14 +41,15 @@ def totals_sink(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_totals(spark: SparkSession, source: str, sink: KeyedTable, set_aside: str,
                  checkpoint: str, source_format: str = "text",
-                 max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the totals query and the set-aside query; both resume from ``checkpoint``."""
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 compact_every: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the totals query and the set-aside query; both resume from ``checkpoint``. The
+    totals table is compacted every ``compact_every`` micro-batches if given."""
     lines = read_lines(spark, source, source_format, max_files_per_trigger)
     parsed = parse_flow_lines(lines)
     updated = totals(parsed)
     main = (updated.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: sink.upsert(batch, batch_id))
+            .foreachBatch(sink.batch_writer(compact_every))
             .option("checkpointLocation", f"{checkpoint}/totals"))
     aside = (parsed.where(~F.col("valid")).select("line", "reason").writeStream
              .format("parquet").option("path", set_aside)

@@ -98,7 +98,7 @@ def test_stream_survives_restart_without_double_counting(spark, tmp_path):
     batches = [GOLDEN[:1] + BAD[:2], GOLDEN[1:2], GOLDEN[2:] + GOLDEN[:1]]
 
     def run():
-        for q in start_totals(spark, str(source), sink, aside, checkpoint):
+        for q in start_totals(spark, str(source), sink, aside, checkpoint, compact_every=2):
             q.awaitTermination()
 
     for i, batch in enumerate(batches):
