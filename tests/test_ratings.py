@@ -50,3 +50,18 @@ def test_favorites_keep_a_movie_rated_twice(spark):
     raters, ratings, movies = _small(spark)
     fav = ops.top_rater_favorites(raters, ratings, movies, "F", 2).collect()
     assert [(r.movieid, r.avg_rating) for r in fav] == [(10, 3.5)]
+
+
+def test_title_threshold_is_strict_and_counts_rows(spark):
+    raters = spark.createDataFrame([(1, "M", 25), (2, "M", 30), (3, "F", 30)],
+                                   "userid BIGINT, sex STRING, age INT")
+    movies = spark.createDataFrame([(1, "Fifty"), (2, "Fifty-one"), (3, "Shared"), (4, "Shared")],
+                                   "movieid BIGINT, moviename STRING")
+    rows = ([(1, 1, 4)] * 50 + [(2, 2, 3)] * 51 + [(1, 3, 5)] * 30 + [(2, 4, None)] * 21
+            + [(3, 1, 1)] * 10)
+    ratings = spark.createDataFrame(rows, "userid BIGINT, movieid BIGINT, rate INT")
+    top = ops.top_rated_movies(raters, ratings, movies, "M", 50, 10).collect()
+    # "Fifty" has exactly 50 ratings by men (the woman's do not count); "Shared" merges two
+    # movies into 51 rows, 21 of them with a NULL rate.
+    assert [(r.name, r.avg_rating, r.total) for r in top] == [("Shared", 5.0, 51),
+                                                               ("Fifty-one", 3.0, 51)]
