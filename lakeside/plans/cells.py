@@ -29,9 +29,12 @@ def store_state(cells: DataFrame, name: str) -> DataFrame:
 
 
 def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all puts and store the result as the table's state."""
-    name = f"{new_database(spark, 'cells')}.student"
-    return store_state(ops.current_cells(read_puts(spark, tables_dir)), name)
+    """Apply all puts and store the result as the table's state; puts that name an undeclared
+    family are stored beside it in ``student_set_aside``."""
+    database = new_database(spark, "cells")
+    puts = read_puts(spark, tables_dir)
+    save_as_table(ops.undeclared(puts), f"{database}.student_set_aside")
+    return store_state(ops.current_cells(puts), f"{database}.student")
 
 
 def cell_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
