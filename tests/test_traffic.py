@@ -8,6 +8,8 @@ from lakeside.operators import traffic
 from lakeside.plans.traffic import read_totals_tsv, run_totals_job
 from lakeside.streaming.traffic import start_totals, totals_sink
 
+# Made-up log lines for the test: a leading zero in the phone, varying width, empty fields, a
+# trailing tab and a tie on the total.
 GOLDEN = [
     "1\t0137\tmac\tip\ta.example\t10\t100\t200",
     "2\t0137\tmac\tip\t\t\t5\t50\t200\t",
