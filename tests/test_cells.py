@@ -130,3 +130,65 @@ def test_lookup_names(spark):
     got = [tuple(r) for r in ops.lookup_names(spark, cells, ids).collect()]
     assert got == [(1, "20210000000005", "Lee"), (2, None, None), (3, "20210000000001", "Tom"),
                    (4, "nope", None), (5, "20210000000005", "Lee"), (6, "20210000000003", None)]
+
+
+def _python_current_cells(path):
+    """Last write wins in plain Python over the puts in stored order."""
+    import pyarrow.parquet as pq
+
+    best = {}
+    for i, put in enumerate(pq.read_table(path).to_pylist()):
+        if put["family"] not in ops.DECLARED_FAMILIES:
+            continue
+        coord = (put["row_key"], put["family"], put["qualifier"])
+        if coord not in best or (put["version"], i) >= best[coord][1]:
+            best[coord] = ((put["value"], put["version"]), (put["version"], i))
+    return {c: v for c, (v, _) in best.items()}
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_upsert_and_lookup_match_brute_force(spark, data_root, size):
+    from lakeside.plans.cells import cell_upsert, lookup_student_names
+
+    tables = f"{data_root}/{size}"
+    want = _python_current_cells(f"{tables}/student_cells.parquet")
+    got = {(r.row_key, r.family, r.qualifier): (r.value, r.version)
+           for r in cell_upsert(spark, tables).collect()}
+    assert got == want
+
+    rows = {}
+    for (key, fam, qual), (value, _) in want.items():
+        if fam == "info":
+            rows.setdefault(key, {})[qual] = value
+    directory = {}
+    for key in sorted(rows, key=lambda k: k.encode("utf-8")):
+        sid = rows[key].get("student_id")
+        if sid is not None and sid not in directory:
+            directory[sid] = rows[key].get("name")
+    ids = sorted(directory)[:3] + ["no-such-id", None, sorted(directory)[0]]
+    got = [tuple(r) for r in lookup_student_names(spark, tables, ids).collect()]
+    assert got == [(i + 1, sid, directory.get(sid)) for i, sid in enumerate(ids)]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+@pytest.mark.parametrize("start,stop", [("Jack", "Tom"), ("", "K"), ("Roster", None), ("b", "a")])
+def test_scan_and_maps_match_brute_force(spark, data_root, size, start, stop):
+    from lakeside.plans.cells import cell_range_scan, cell_rows_as_maps
+
+    tables = f"{data_root}/{size}"
+    cells = _python_current_cells(f"{tables}/student_cells.parquet")
+    lo = (start or "").encode("utf-8")
+    hi = stop.encode("utf-8") if stop else None
+
+    def inside(key):
+        k = key.encode("utf-8")
+        return k >= lo and (hi is None or k < hi)
+
+    want = sorted(((k, f, q, v) for (k, f, q), (v, _) in cells.items() if inside(k)),
+                  key=lambda t: tuple(x.encode("utf-8") for x in t[:3]))
+    assert [tuple(r) for r in cell_range_scan(spark, tables, start, stop).collect()] == want
+    maps = {}
+    for k, f, q, v in sorted(want, key=lambda t: t[1]):  # score after info: score wins
+        maps.setdefault(k, {})[q] = v
+    got = {r.row_key: r.cells for r in cell_rows_as_maps(spark, tables, start, stop).collect()}
+    assert got == maps
