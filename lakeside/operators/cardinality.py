@@ -150,6 +150,14 @@ def weekly_visitors(visits: DataFrame, sketch_table: DataFrame) -> DataFrame:
     return approx.join(exact, "week_start").select("week_start", "approx_users", "exact_users")
 
 
+def monthly_visitors(visits: DataFrame, sketch_table: DataFrame) -> DataFrame:
+    """Distinct visitors per calendar month, merged daily sketches beside exact counts."""
+    month = F.trunc(F.col("visit_date"), "month").alias("month_start")
+    approx = sketch_table.groupBy(month).agg(merged_estimate(F.col("hll")).alias("approx_users"))
+    exact = visits.groupBy(month).agg(F.count_distinct("user_id").alias("exact_users"))
+    return approx.join(exact, "month_start").select("month_start", "approx_users", "exact_users")
+
+
 def media_visitors(visits: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Distinct visitors per media over all dates: (date, media) sketches merged per media,
     beside exact counts. NULL media is a group of its own."""

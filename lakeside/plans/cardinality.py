@@ -49,6 +49,11 @@ def weekly_visitors_from_sketches(spark: SparkSession, tables_dir: str) -> DataF
     return ops.weekly_visitors(visits, _sketch_table(spark, visits))
 
 
+def monthly_visitors_from_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    visits = _visits(spark, tables_dir)
+    return ops.monthly_visitors(visits, _sketch_table(spark, visits))
+
+
 def daily_distinct_visitors_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_visits_exact(_visits(spark, tables_dir))
 

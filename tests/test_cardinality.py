@@ -81,6 +81,13 @@ def test_sketch_jobs_against_brute_force(spark, data_root, size):
     assert {w: r.exact_users for w, r in weekly.items()} == {w: len(u) for w, u in weeks.items()}
     assert all(_close(r.approx_users, r.exact_users) for r in weekly.values())
 
+    monthly = {r.month_start: r for r in ops.monthly_visitors(visits, table).collect()}
+    months = defaultdict(set)
+    for d in dates:
+        months[d.replace(day=1)] |= by_date[d]
+    assert {m: r.exact_users for m, r in monthly.items()} == {m: len(u) for m, u in months.items()}
+    assert all(_close(r.approx_users, r.exact_users) for r in monthly.values())
+
     lo, hi = min(dates), min(dates) + dt.timedelta(days=9)
     in_range = ops.visitors_in_range(visits, table, lo.isoformat(), hi.isoformat()).collect()[0]
     exact = set().union(*(u for d, u in by_date.items() if lo <= d <= hi))
