@@ -101,3 +101,31 @@ def test_decode_matches_python_regex(spark, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "line_id BIGINT, value STRING")
     got = {r.line_id: r.value for r in marker_text.decode(df).collect()}
     assert got == {i: re.sub("ge{2,256}k", "", t) for i, t in enumerate(texts)}
+
+
+def _encode_reference(text, lengths):
+    toks = re.split(r"\s+", re.sub(r"\s+$", "", text))
+    out, pos = [], 0
+    for length in lengths:
+        if pos + length > len(toks):
+            break
+        run = toks[pos:pos + length]
+        out += run + ["g" + "e" * sum(1 for t in run if not re.fullmatch(r"ge{2,256}k", t)) + "k"]
+        pos += length
+    return " ".join(out + toks[pos:])
+
+
+word = st.one_of(st.sampled_from(["a", "bb", "geek", "geeek", "gek", "gk", "Geek", ""]),
+                 st.text(alphabet="gek", min_size=1, max_size=5))
+spaced_line = st.builds(lambda lead, ws, seps, tail: lead + "".join(w + s for w, s in zip(ws, seps)) + tail,
+                        st.sampled_from(["", " ", "\t"]), st.lists(word, max_size=30),
+                        st.lists(st.sampled_from([" ", "  ", "\t", " \t"]), min_size=30, max_size=30),
+                        st.sampled_from(["", " ", "\t "]))
+
+
+@SETTINGS
+@given(st.lists(spaced_line, min_size=1, max_size=100), st.integers(2, 4))
+def test_encode_matches_python_encoder(spark, texts, run):
+    df = spark.createDataFrame(list(enumerate(texts)), "line_id BIGINT, value STRING")
+    got = {r.line_id: r.value for r in marker_text.encode(df, fixed_run=run).collect()}
+    assert got == {i: _encode_reference(t, [run] * len(t)) for i, t in enumerate(texts)}
