@@ -120,3 +120,16 @@ def test_stream_equals_batch_on_table(spark, data_root, tmp_path):
         q.awaitTermination()
     batch = traffic.totals(traffic.parse_flow_lines(spark.read.parquet(table)))
     assert sorted(map(tuple, sink.read().collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_job_over_log_files(spark, tmp_path):
+    from lakeside.plans.traffic import run_totals_on_files
+
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "a.log").write_text("\n".join(GOLDEN[:2]) + "\n", encoding="utf-8")
+    (logs / "b.log").write_text(GOLDEN[2] + "\n\n642\n", encoding="utf-8")
+    out, aside = str(tmp_path / "out"), str(tmp_path / "aside")
+    rows = run_totals_on_files(spark, str(logs), out, aside).orderBy("phone").collect()
+    assert [tuple(r) for r in rows] == [("0137", 15, 150, 165), ("0138", 7, 158, 165)]
+    assert sorted(r.line for r in spark.read.parquet(aside).collect()) == ["", "642"]
