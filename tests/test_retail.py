@@ -1,4 +1,3 @@
-import datetime as dt
 
 from lakeside.operators import retail
 

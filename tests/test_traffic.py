@@ -2,7 +2,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeside.operators import traffic
 from lakeside.plans.traffic import read_totals_tsv, run_totals_job
