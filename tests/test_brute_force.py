@@ -129,3 +129,43 @@ def test_encode_matches_python_encoder(spark, texts, run):
     df = spark.createDataFrame(list(enumerate(texts)), "line_id BIGINT, value STRING")
     got = {r.line_id: r.value for r in marker_text.encode(df, fixed_run=run).collect()}
     assert got == {i: _encode_reference(t, [run] * len(t)) for i, t in enumerate(texts)}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.text(alphabet="0123", min_size=1, max_size=4), st.integers(0, 6)),
+                min_size=1, max_size=300, unique_by=lambda t: t[0]))
+def test_global_positions_match_python_sort(spark, rows):
+    from pyspark.sql import functions as F
+
+    from lakeside.functions.positions import with_position
+
+    df = spark.createDataFrame(rows, "phone STRING, sum_flow BIGINT").repartition(7)
+    got = with_position(df, [F.col("sum_flow").desc(), F.col("phone").asc()]).collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted((r.position, r.phone, r.sum_flow) for r in got) == [
+        (i + 1, p, s) for i, (p, s) in enumerate(want)]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 2), st.integers(-20000, 20000)),
+                min_size=1, max_size=300))
+def test_late_messages_match_python_scan(spark, rows):
+    base = dt.datetime(2024, 1, 1)
+    data = [("t", part, i, base + dt.timedelta(seconds=ts), 1, 1,
+             base + dt.timedelta(milliseconds=ts * 1000 + delta))
+            for i, (ts, part, delta) in enumerate(rows)]
+    schema = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, "
+              "account_id BIGINT, amount BIGINT, transaction_time TIMESTAMP")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        got = {(r.kafka_offset, r.lateness_ms) for r in
+               spend.late_messages(spark.createDataFrame(data, schema)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want, latest = set(), None
+    for row in sorted(data, key=lambda r: (r[3], r[1], r[2])):
+        if latest is not None and (latest - row[6]) > dt.timedelta(seconds=5):
+            want.add((row[2], (latest - row[6]) // dt.timedelta(milliseconds=1)))
+        latest = row[6] if latest is None else max(latest, row[6])
+    assert got == want
