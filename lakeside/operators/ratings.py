@@ -85,13 +85,14 @@ def mean_rating_of(movie_ids: DataFrame, ratings: DataFrame, movies: DataFrame,
                    name: str = "avg_rating") -> DataFrame:
     """For a bounded set of movie ids: title and mean rate over all ratings, ordered by movieid.
 
-    ``movie_ids`` comes from a top-k, so it is broadcast by its proven size bound.
+    ``movie_ids`` comes from a top-k, so it and the per-movie means computed from it (at most
+    k rows) are broadcast by that proven bound; the id set is used once.
     """
     ids = F.broadcast(movie_ids.select("movieid").distinct())
     stats = ratings.join(ids, "movieid", "left_semi").groupBy("movieid").agg(
         F.avg("rate").alias(name))
-    titled = movies.select("movieid", "moviename").join(ids, "movieid", "left_semi")
-    return titled.join(stats, "movieid").select("movieid", "moviename", name).orderBy("movieid")
+    titled = movies.select("movieid", "moviename").join(F.broadcast(stats), "movieid")
+    return titled.select("movieid", "moviename", name).orderBy("movieid")
 
 
 def top_rater_favorites(raters: DataFrame, ratings: DataFrame, movies: DataFrame, sex: str = "F",
