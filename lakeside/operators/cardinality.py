@@ -117,28 +117,33 @@ def visitors_in_range(visits: DataFrame, sketch_table: DataFrame, from_date, to_
 
 def _spread_over_following_days(df: DataFrame, days: int) -> DataFrame:
     """Each row once for its own date and once for each of the ``days`` dates after it, as
-    ``target_date``: a row then counts toward every window ending on those dates."""
+    ``target_date`` (``_own`` marks the row for its own date): a row then counts toward every
+    window ending on those dates."""
     offsets = F.explode(F.sequence(F.lit(0), F.lit(days)))
-    return df.select("*", offsets.alias("_offset")).withColumn(
-        "target_date", F.date_add(F.col("visit_date"), F.col("_offset"))).drop("_offset")
+    return (df.select("*", offsets.alias("_offset"))
+            .withColumn("target_date", F.date_add(F.col("visit_date"), F.col("_offset")))
+            .withColumn("_own", F.col("_offset") == 0).drop("_offset"))
 
 
 def rolling_visitors(visits: DataFrame, days: int = 3, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """For every visit date d: distinct visitors dated d minus ``days`` through d, exact and
     from merged daily sketches.
 
-    Visits are first reduced to distinct (date, user) pairs, which the exact count spreads over
-    the ``days + 1`` windows that hold each date; the daily sketches are spread the same way.
+    Visits are read once and reduced to distinct (date, user) pairs; the daily sketches are
+    built from those pairs (a sketch ignores repeats) and both the pairs and the sketches are
+    spread over the ``days + 1`` windows that hold each date. Output dates are the windows'
+    own dates, so dates whose users are all NULL are kept.
     """
-    dates = visits.select("visit_date").distinct()
-    pairs = visits.where(F.col("user_id").isNotNull()).select("visit_date", "user_id").distinct()
-    exact = (_spread_over_following_days(pairs, days)
+    pairs = visits.select("visit_date", "user_id").distinct()
+    sketches = build_sketches(pairs, "user_id", ["visit_date"], lg_k)
+    approx = (_spread_over_following_days(sketches, days).groupBy("target_date")
+              .agg(merged_estimate(F.col("hll")).alias("approx_users"),
+                   F.max("_own").alias("_is_visit_date"))
+              .where(F.col("_is_visit_date")))
+    exact = (_spread_over_following_days(pairs.where(F.col("user_id").isNotNull()), days)
              .groupBy("target_date").agg(F.count_distinct("user_id").alias("exact_users")))
-    approx = (_spread_over_following_days(daily_sketches(visits, lg_k), days)
-              .groupBy("target_date").agg(merged_estimate(F.col("hll")).alias("approx_users")))
-    out = (dates.join(approx.withColumnRenamed("target_date", "visit_date"), "visit_date", "left")
-           .join(exact.withColumnRenamed("target_date", "visit_date"), "visit_date", "left"))
-    return out.select("visit_date", F.coalesce("approx_users", F.lit(0.0)).alias("approx_users"),
+    out = approx.join(exact, "target_date", "left")
+    return out.select(F.col("target_date").alias("visit_date"), "approx_users",
                       F.coalesce("exact_users", F.lit(0)).cast("bigint").alias("exact_users"))
 
 
