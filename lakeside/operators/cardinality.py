@@ -165,10 +165,15 @@ def monthly_visitors(visits: DataFrame, sketch_table: DataFrame) -> DataFrame:
 
 def media_visitors(visits: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Distinct visitors per media over all dates: (date, media) sketches merged per media,
-    beside exact counts. NULL media is a group of its own."""
-    sketches = build_sketches(visits, "user_id", ["visit_date", "media"], lg_k)
+    beside exact counts. NULL media is a group of its own.
+
+    Both come from one distinct pass over (date, media, user); a sketch ignores repeats, so
+    sketches of the distinct triples equal sketches of the rows.
+    """
+    triples = visits.select("visit_date", "media", "user_id").distinct()
+    sketches = build_sketches(triples, "user_id", ["visit_date", "media"], lg_k)
     approx = sketches.groupBy("media").agg(merged_estimate(F.col("hll")).alias("approx_users"))
-    exact = visits.groupBy("media").agg(F.count_distinct("user_id").alias("exact_users"))
+    exact = triples.groupBy("media").agg(F.count_distinct("user_id").alias("exact_users"))
     return approx.join(exact, approx.media.eqNullSafe(exact.media)).select(
         approx.media, "approx_users", "exact_users")
 
