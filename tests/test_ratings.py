@@ -65,3 +65,13 @@ def test_title_threshold_is_strict_and_counts_rows(spark):
     # movies into 51 rows, 21 of them with a NULL rate.
     assert [(r.name, r.avg_rating, r.total) for r in top] == [("Shared", 5.0, 51),
                                                                ("Fifty-one", 3.0, 51)]
+
+
+def test_more_than_ten_top_rates_cut_by_movieid(spark):
+    rows = [(7, m, 5) for m in (30, 12, 45, 1, 9, 18, 27, 3, 50, 22, 41, 2)] + [(7, 4, 4), (7, 5, None)]
+    ratings = spark.createDataFrame(rows, "userid BIGINT, movieid BIGINT, rate INT")
+    ranked = [tuple(r) for r in ops.user_top_movies_ranked(ratings, 7, 10).collect()]
+    ids = sorted(m for _, m, r in rows if r == 5)[:10]
+    assert sorted(ranked, key=lambda t: t[2]) == [(m, 5, i + 1) for i, m in enumerate(ids)]
+    everything = [tuple(r) for r in ops.user_top_movies_ranked(ratings, 7, 20).collect()]
+    assert sorted(everything, key=lambda t: t[2])[-1] == (5, None, 14)
