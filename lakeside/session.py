@@ -56,8 +56,12 @@ def scratch_root(spark: SparkSession) -> str:
     if not current:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        try:
+            context = spark.sparkContext
+        except Exception as exc:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this session") from exc
         current = tempfile.mkdtemp(prefix="lakeside-")
-        spark.sparkContext.setCheckpointDir(current)
+        context.setCheckpointDir(current)
     return current.rstrip("/")
 
 
