@@ -192,3 +192,24 @@ def test_scan_and_maps_match_brute_force(spark, data_root, size, start, stop):
         maps.setdefault(k, {})[q] = v
     got = {r.row_key: r.cells for r in cell_rows_as_maps(spark, tables, start, stop).collect()}
     assert got == maps
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_get_family_and_session_match_brute_force(spark, data_root, size):
+    from lakeside.plans.cells import cell_get_family, student_table_session
+
+    tables = f"{data_root}/{size}"
+    cells = _python_current_cells(f"{tables}/student_cells.parquet")
+    key = "Roster-0000000"
+    want_get = sorted((k, f, q, v, ver) for (k, f, q), (v, ver) in cells.items()
+                      if k == key and f == "score")
+    assert sorted(map(tuple, cell_get_family(spark, tables, [key, key]).collect())) == want_get
+
+    def scan(lo, hi):
+        return [("scan", k, f, q, v) for (k, f, q), (v, _) in cells.items()
+                if lo.encode() <= k.encode() < hi.encode()]
+
+    want = ([("get", k, f, q, v) for k, f, q, v, _ in want_get]
+            + [("scan1",) + r[1:] for r in scan("Jack", "Tom")]
+            + [("scan2",) + r[1:] for r in scan("Jack", "Rose")])
+    assert sorted(map(tuple, student_table_session(spark, tables).collect())) == sorted(want)

@@ -56,3 +56,17 @@ def test_qualifying_counts_and_small_baskets(spark):
     rows = retail.small_basket_tickets(sales, dates, stores, homes, people).collect()
     assert [tuple(r) for r in rows] == [("Ello ", "Ann", "Ms.", "Y", 100, 1),
                                         ("Faba", None, None, None, 110, 1)]
+
+
+def test_shopper_sketch_against_exact(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from lakeside.plans.retail import shopper_sketch_global
+
+    tables = f"{data_root}/sf0.01"
+    exact = len({c for c in pq.read_table(f"{tables}/store_sales.parquet",
+                                          columns=["ss_customer_sk"]).column(0).to_pylist()
+                 if c is not None})
+    row = shopper_sketch_global(spark, tables).collect()[0]
+    assert row.exact_customers == exact
+    assert abs(row.approx_customers - exact) <= 0.06 * exact
