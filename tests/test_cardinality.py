@@ -122,3 +122,21 @@ def test_visit_table_load_twice(spark, data_root):
     assert load_visit_table(visits, name).count() == 2 * visits.count()
     assert [f.simpleString() for f in spark.table(name).schema.fields] == [
         "user_id:int", "visit_date:date", "media:string"]
+
+
+def test_generic_sketch_and_count_functions(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (3, "b"), (None, "b"), (None, "c")]
+    df = spark.createDataFrame(rows, "user_id INT, media STRING")
+    grouped = {r.media: r.approx for r in
+               ops.merge_sketches(ops.build_sketches(df, "user_id", ["media"]), ["media"]).collect()}
+    assert grouped == {"a": 2.0, "b": 1.0, "c": 0.0}
+    total = ops.merge_sketches(ops.build_sketches(df, "user_id")).collect()[0].approx
+    assert total == 3.0
+    exact = {r.media: r.n for r in ops.count_distinct_exact(df, "user_id", ["media"]).collect()}
+    assert exact == {"a": 2, "b": 1, "c": 0}
+    assert ops.count_distinct_exact(df, "user_id").collect()[0].n == 3
+    assert ops.count_distinct_approx(df, "user_id").collect()[0].n == 3.0
+    mixed = ops.build_sketches(df, "user_id", None, 12).unionByName(
+        ops.build_sketches(df, "user_id", None, 14))
+    with pytest.raises(Exception):
+        ops.merge_sketches(mixed).collect()
