@@ -112,6 +112,12 @@ def student_directory(cells: DataFrame) -> DataFrame:
             .groupBy("student_id").agg(F.min_by("name", "row_key").alias("name")))
 
 
+def resolve_names(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Attach ``name`` to every request row (any columns plus ``student_id``); unknown and NULL
+    ids give NULL. For request sets of any size: Catalyst picks the join by size."""
+    return requests.join(student_directory(cells), "student_id", "left")
+
+
 def lookup_names(spark: SparkSession, cells: DataFrame, ids: list[str | None]) -> DataFrame:
     """Resolve each requested id, in list order, to a name; unknown and NULL ids give NULL."""
     requests = spark.createDataFrame([(i, sid) for i, sid in enumerate(ids, start=1)],

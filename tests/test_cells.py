@@ -213,3 +213,12 @@ def test_get_family_and_session_match_brute_force(spark, data_root, size):
             + [("scan1",) + r[1:] for r in scan("Jack", "Tom")]
             + [("scan2",) + r[1:] for r in scan("Jack", "Rose")])
     assert sorted(map(tuple, student_table_session(spark, tables).collect())) == sorted(want)
+
+
+def test_resolve_names_for_a_request_table(spark):
+    cells = ops.current_cells(_puts(spark, _student_puts() + [("Lee", "info", "name", "Lee", 100)]))
+    requests = spark.createDataFrame([(10, "20210000000005"), (11, None), (12, "x")],
+                                     "request_id INT, student_id STRING")
+    got = sorted(tuple(r) for r in ops.resolve_names(cells, requests)
+                 .select("request_id", "student_id", "name").collect())
+    assert got == [(10, "20210000000005", "Lee"), (11, None, None), (12, "x", None)]
