@@ -29,6 +29,7 @@ def _sketch_table(spark: SparkSession, visits: DataFrame) -> DataFrame:
 
 
 def visit_daily_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one sketch per visit date in ``visit_approx``; each date's estimate."""
     return ops.daily_estimates(_sketch_table(spark, _visits(spark, tables_dir)))
 
 
@@ -40,41 +41,50 @@ def recent_visitors(spark: SparkSession, tables_dir: str, as_of=None, days: int
 
 def visitors_in_range_approx(spark: SparkSession, tables_dir: str, from_date=DEFAULT_RANGE[0],
                              to_date=DEFAULT_RANGE[1]) -> DataFrame:
+    """Distinct visitors dated ``from_date``..``to_date``: merged stored sketches and exact count."""
     visits = _visits(spark, tables_dir)
     return ops.visitors_in_range(visits, _sketch_table(spark, visits), from_date, to_date)
 
 
 def weekly_visitors_from_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors per Monday-started week, from stored daily sketches and exact."""
     visits = _visits(spark, tables_dir)
     return ops.weekly_visitors(visits, _sketch_table(spark, visits))
 
 
 def monthly_visitors_from_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors per calendar month, from stored daily sketches and exact."""
     visits = _visits(spark, tables_dir)
     return ops.monthly_visitors(visits, _sketch_table(spark, visits))
 
 
 def daily_distinct_visitors_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and exact distinct visitors per visit date."""
     return ops.daily_visits_exact(_visits(spark, tables_dir))
 
 
 def daily_distinct_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-step estimate of distinct visitors per visit date (2.3% target error)."""
     return ops.daily_visitors_approx(_visits(spark, tables_dir))
 
 
 def distinct_visitors_by_media(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and exact distinct visitors per visit date and traffic source as stored."""
     return ops.visitors_by_media(_visits(spark, tables_dir))
 
 
 def media_visitor_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors per traffic source over all dates, merged sketches and exact."""
     return ops.media_visitors(_visits(spark, tables_dir))
 
 
 def rolling_recent_visitors(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
+    """For every visit date, distinct visitors over it and the ``days`` before, both ways."""
     return ops.rolling_visitors(_visits(spark, tables_dir), days)
 
 
 def recent_visits(spark: SparkSession, tables_dir: str, as_of=None, days: int = 3) -> DataFrame:
+    """Visit rows dated from ``as_of`` (default today) minus ``days`` on."""
     return ops.recent_rows(_visits(spark, tables_dir), as_of, days)
 
 
@@ -88,6 +98,7 @@ def load_visit_table(visits: DataFrame, name: str) -> DataFrame:
 
 
 def visit_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create table ``visit`` in a fresh database, append all visits, return the table."""
     return load_visit_table(_visits(spark, tables_dir), f"{new_database(spark, 'visits')}.visit")
 
 

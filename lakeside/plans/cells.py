@@ -19,6 +19,7 @@ DEFAULT_LOOKUP_IDS = ("20260000000003", "20260000000007", "20269999999999", "202
 
 
 def read_puts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All puts of ``student_cells`` with their stored position ``seq``."""
     return read_table_in_stored_order(spark, tables_dir, "student_cells")
 
 
@@ -38,24 +39,29 @@ def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current cells after applying every put (stored as the table's state)."""
     return current_state(spark, tables_dir).select(*ops.CELL_COLUMNS)
 
 
 def cell_get_family(spark: SparkSession, tables_dir: str, keys=(SESSION_KEY,),
                     family: str = "score") -> DataFrame:
+    """Current cells of ``family`` for the given row keys."""
     return ops.get_family(current_state(spark, tables_dir), keys, family)
 
 
 def cell_range_scan(spark: SparkSession, tables_dir: str, start="Jack", stop="Tom") -> DataFrame:
+    """Current cells with ``start <= row_key < stop`` in key order."""
     return ops.range_scan(current_state(spark, tables_dir), start, stop)
 
 
 def cell_rows_as_maps(spark: SparkSession, tables_dir: str, start="Jack", stop="Tom") -> DataFrame:
+    """One qualifier-to-value map per row in the key range."""
     return ops.rows_as_maps(current_state(spark, tables_dir), start, stop)
 
 
 def lookup_student_names(spark: SparkSession, tables_dir: str,
                          ids=DEFAULT_LOOKUP_IDS) -> DataFrame:
+    """Names for the given student ids, in list order, from the current cells."""
     return ops.lookup_names(spark, current_state(spark, tables_dir), list(ids))
 
 
@@ -80,5 +86,6 @@ def run_session(spark: SparkSession, puts: DataFrame, table: str, key: str = SES
 
 
 def student_table_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the student table, apply all puts, read, scan twice, drop; the reads."""
     database = new_database(spark, "school")
     return run_session(spark, read_puts(spark, tables_dir), f"{database}.student")

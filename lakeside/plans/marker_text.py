@@ -10,6 +10,7 @@ from lakeside.sources.tables import read_table, spread_if_narrow
 
 
 def marker_text_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every marked line with its markers deleted."""
     return ops.decode(spread_if_narrow(read_table(spark, tables_dir, "marked_lines")))
 
 

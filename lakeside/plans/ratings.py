@@ -14,17 +14,20 @@ def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 
 
 def avg_rating_by_age(spark: SparkSession, tables_dir: str, movieid: int = 2116) -> DataFrame:
+    """Mean rate of one movie per rater age."""
     raters, ratings = _t(spark, tables_dir, "raters", "ratings")
     return ops.avg_rating_by_age(raters, ratings, movieid)
 
 
 def top_rated_movies(spark: SparkSession, tables_dir: str, sex: str = "M", more_than: int = 50,
                      k: int = 10) -> DataFrame:
+    """The ``k`` best titles among raters of ``sex`` with more than ``more_than`` ratings."""
     raters, ratings, movies = _t(spark, tables_dir, "raters", "ratings", "movies")
     return ops.top_rated_movies(raters, ratings, movies, sex, more_than, k)
 
 
 def most_active_rater(spark: SparkSession, tables_dir: str, sex: str = "F") -> DataFrame:
+    """The rater of ``sex`` with the most rating rows."""
     raters, ratings = _t(spark, tables_dir, "raters", "ratings")
     return ops.most_active_rater(raters, ratings, sex)
 
@@ -51,26 +54,31 @@ def user_favorites_staged(spark: SparkSession, tables_dir: str, userid: int = 11
 
 def top_rater_favorites(spark: SparkSession, tables_dir: str, sex: str = "F",
                         k: int = 10) -> DataFrame:
+    """The most active rater's top ``k`` movies and their means over all users."""
     raters, ratings, movies = _t(spark, tables_dir, "raters", "ratings", "movies")
     return ops.top_rater_favorites(raters, ratings, movies, sex, k)
 
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rate and counts per catalog movie with ratings."""
     ratings, movies = _t(spark, tables_dir, "ratings", "movies")
     return ops.movie_rating_stats(ratings, movies)
 
 
 def rating_counts_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows and non-NULL rates per rater sex value."""
     raters, ratings = _t(spark, tables_dir, "raters", "ratings")
     return ops.rating_counts_by_sex(raters, ratings)
 
 
 def lookup_movie_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with its movie title (NULL when unknown)."""
     ratings, movies = _t(spark, tables_dir, "ratings", "movies")
     return ops.lookup_movie_names(ratings, movies)
 
 
 def ratings_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings with rater sex and age and movie title; unknown ids drop out."""
     raters, ratings, movies = _t(spark, tables_dir, "raters", "ratings", "movies")
     return ops.ratings_enriched(raters, ratings, movies)
 

@@ -17,16 +17,19 @@ def _dims(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
 
 
 def small_basket_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TPC-DS q73: customers with tickets of 1-5 qualifying lines, largest first."""
     sales, dates, stores, homes = _dims(spark, tables_dir)
     return retail.small_basket_tickets(sales, dates, stores, homes,
                                        read_table(spark, tables_dir, "shoppers"))
 
 
 def qualifying_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualifying lines per (ticket, customer) under the q73 filters."""
     return retail.qualifying_ticket_counts(*_dims(spark, tables_dir))
 
 
 def household_ratio_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households with set buying potential and more than one dependant per vehicle."""
     return retail.household_ratio_filter(read_table(spark, tables_dir, "household_demographics"))
 
 
