@@ -29,6 +29,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="python -m lakeside", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -19,6 +19,7 @@ DEFAULT_RSD = 0.023
 
 
 def estimate(sketch: Column) -> Column:
+    """A sketch's estimate as DOUBLE, 0 for an empty or missing sketch."""
     return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
@@ -45,12 +46,14 @@ def merge_sketches(sketches: DataFrame, by: list[str] | None = None) -> DataFram
 
 def count_distinct_exact(df: DataFrame, column: str, by: list[str] | None = None,
                          name: str = "n") -> DataFrame:
+    """Exact distinct non-NULL values of ``column`` per group of ``by`` (one row if none)."""
     agg = F.count_distinct(column).alias(name)
     return df.groupBy(*by).agg(agg) if by else df.agg(agg)
 
 
 def count_distinct_approx(df: DataFrame, column: str, by: list[str] | None = None,
                           rsd: float = DEFAULT_RSD, name: str = "n") -> DataFrame:
+    """One-step estimate of distinct values with relative standard deviation ``rsd``."""
     agg = F.approx_count_distinct(column, rsd).cast("double").alias(name)
     return df.groupBy(*by).agg(agg) if by else df.agg(agg)
 
@@ -76,6 +79,7 @@ def daily_visits_exact(visits: DataFrame) -> DataFrame:
 
 
 def daily_visitors_approx(visits: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+    """One-step distinct-visitor estimate per visit date."""
     return count_distinct_approx(visits, "user_id", ["visit_date"], rsd, "approx_users")
 
 

@@ -34,6 +34,7 @@ FAMILIES_PROPERTY = "cell.families"
 
 
 def declared(puts: DataFrame, families: Iterable[str] = DECLARED_FAMILIES) -> DataFrame:
+    """Puts whose family is declared."""
     return puts.where(F.col("family").isin(*families))
 
 
@@ -61,6 +62,7 @@ def merge_puts(state: DataFrame, puts: DataFrame,
 
 
 def check_family(family: str, families: Iterable[str] = DECLARED_FAMILIES) -> None:
+    """Raise ``ValueError`` for a family that is not declared."""
     if family not in tuple(families):
         raise ValueError(f"column family {family!r} is not declared; declared: {tuple(families)}")
 
@@ -144,9 +146,11 @@ class CellTable:
         self.name = name
 
     def exists(self) -> bool:
+        """Whether the table is in the catalog."""
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, families: Iterable[str] = DECLARED_FAMILIES, location: str | None = None) -> None:
+        """Create the table with ``families`` unless it exists (then nothing changes)."""
         if self.exists():
             return
         fams = ",".join(families)
@@ -156,6 +160,7 @@ class CellTable:
                        f"TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{fams}')")
 
     def families(self) -> tuple[str, ...]:
+        """The declared families, from the table properties."""
         props = {r["key"]: r["value"] for r in
                  self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
         return tuple(f for f in props.get(FAMILIES_PROPERTY, "").split(",") if f)
@@ -189,10 +194,13 @@ class CellTable:
         return undeclared(puts, families)
 
     def get(self, keys: Iterable[str], family: str) -> DataFrame:
+        """Current cells of ``family`` for the given row keys."""
         return get_family(self.cells(), keys, family, self.families())
 
     def scan(self, start: str | None, stop: str | None) -> DataFrame:
+        """Current cells with ``start <= row_key < stop``, in key order."""
         return range_scan(self.cells(), start, stop)
 
     def drop(self) -> None:
+        """Drop the table from the catalog if it exists; its files stay."""
         drop_table(self.spark, self.name)

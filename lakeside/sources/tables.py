@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -89,4 +90,5 @@ def save_as_table(df: DataFrame, name: str) -> None:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
+    """``DROP TABLE IF EXISTS``."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -27,6 +27,7 @@ TOTALS_SCHEMA = StructType([
 
 def read_lines(spark: SparkSession, source: str, source_format: str = "text",
                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream log lines (``value``) from new files of ``source``."""
     reader = spark.readStream.format(source_format).schema("value STRING")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -36,6 +37,7 @@ def read_lines(spark: SparkSession, source: str, source_format: str = "text",
 
 
 def totals_sink(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed table ``phone -> totals`` that the stream upserts into."""
     return KeyedTable(spark, path, ["phone"], TOTALS_SCHEMA)
 
 
