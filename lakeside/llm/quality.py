@@ -169,3 +169,11 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     return judged.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "distance", kept.alias("kept"))
+
+
+def keep_usual(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               lang_column: str = "lang", source_column: str = "source") -> DataFrame:
+    """The documents that ``judge`` keeps. Columns stay as they are; a document without an id goes."""
+    kept = judge(docs, id_column, text_column, lang_column, source_column).where("kept").select(
+        F.col("doc").alias("_kept")).distinct()
+    return docs.join(kept, docs[id_column] == kept["_kept"], "left_semi")

@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,10 @@ class Merges:
             sound[token] &= sound[a] and sound[b]
         #: Tokens that their own text is cut into; only these are proposed.
         self.proposed = {text: number for text, number in self.ids.items() if sound[number]}
-        self.longest = max(map(len, self.proposed), default=0)
+        #: The length of the longest token that begins with two given characters.
+        self.longest: dict[str, int] = {}
+        for text in self.proposed:
+            self.longest[text[:2]] = max(self.longest.get(text[:2], 0), len(text))
 
     def _pair_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if not len(self._keys):
@@ -95,23 +99,41 @@ class Merges:
         whole = self.proposed.get(word + self.suffix)
         if whole is not None:
             return [whole]
-        out, at, end, known = [], 0, len(word), self.proposed
+        out, at, end, known, longest = [], 0, len(word), self.proposed, self.longest
         while at < end:
-            if end - at <= self.longest and (last := known.get(word[at:] + self.suffix)) is not None:
+            reach = at + longest.get(word[at:at + 2], 1)
+            if end <= reach and (last := known.get(word[at:] + self.suffix)) is not None:
                 out.append(last)
                 return out
-            for stop in range(min(end - bool(self.suffix), at + self.longest), at, -1):
+            for stop in range(min(end - bool(self.suffix), reach), at, -1):
                 if (token := known.get(word[at:stop])) is not None:
                     out.append(token)
                     at = stop
                     break
             else:
-                return None
+                last = known.get(word[at:] + self.suffix)
+                return None if last is None else [*out, last]
         return out
 
     def merge(self, word: str) -> list[int]:
-        """The exact result, merge by merge, in time of n log n for a word of any length."""
+        """The exact result, merge by merge, the first in the list always next."""
         parts = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.suffix]]
+        if len(parts) > 64:
+            return self._merge_long(parts)
+        get, none = self.ranks.get, (NEVER, 0)
+        next_ = [get(pair, none) for pair in zip(parts, parts[1:])]
+        while next_ and (best := min(next_))[0] < NEVER:
+            i = next_.index(best)
+            parts[i:i + 2] = [best[1]]
+            del next_[i]
+            if i:
+                next_[i - 1] = get((parts[i - 1], best[1]), none)
+            if i < len(next_):
+                next_[i] = get((best[1], parts[i + 1]), none)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same with a queue, in time of n log n."""
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         ranks, end = self.ranks, len(parts)
         queue = [(*found, i, parts[i], parts[i + 1]) for i in range(end - 1)
@@ -147,11 +169,12 @@ class Merges:
 class WordEncoder:
     """Encodes texts with the rules of a tokenizer file, remembering every piece between spaces.
 
-    A space ends a word whatever stands around it, so texts are cut there first and each distinct
-    piece is normalized, split and encoded once. The memory is emptied when it has grown large.
+    White space ends a word whatever stands around it, so texts are cut at ASCII white space first,
+    and each distinct piece is normalized, split and encoded once. The memory is emptied when it
+    has grown large.
     """
 
-    MOST_PIECES = 3_000_000
+    MOST_PIECES = 2_000_000
 
     def __init__(self, definition: str):
         rules = json.loads(definition)
@@ -160,42 +183,70 @@ class WordEncoder:
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        self._marks = re.compile("|".join(f"({re.escape(t)})" for t in sorted(self._special, key=len, reverse=True))
-                                 or "(?!)")
-        self._pieces: dict[str, bytes] = {}
+        self._marks = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)")
+        size = max(self.merges.size, *self._special.values()) + 1
+        self._bytes = [number.to_bytes(4, "little") for number in range(size)]
+        self._pieces: dict[bytes, bytes] = {}
         self._words: dict[str, bytes] = {}
 
-    def _parts(self, piece: str) -> list[str | int]:
-        """The words of a piece, with special tokens as their ids."""
-        if not self._marks.search(piece):
-            return [word for word, _ in self._split(self._normalize(piece))]
-        out, at = [], 0
-        for mark in self._marks.finditer(piece):
-            out += self._parts(piece[at:mark.start()]) + [self._special[mark[0]]]
-            at = mark.end()
-        return out + self._parts(piece[at:])
-
-    def _learn(self, pieces: set[str]) -> None:
-        parts = {piece: self._parts(piece) for piece in pieces}
-        words = list({w for part in parts.values() for w in part if isinstance(w, str)} - self._words.keys())
-        for word, ids in zip(words, self.merges.encode(words)):
-            self._words[word] = np.array(ids, "<u4").tobytes()
-        for piece, part in parts.items():
-            self._pieces[piece] = b"".join(
-                self._words[w] if isinstance(w, str) else np.array([w], "<u4").tobytes() for w in part)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [text.split(" ") for text in texts]
+    def _words_of(self, pieces: list[str]) -> list[list[str]]:
+        """The words of each piece. All pieces are normalized and split together."""
+        line = self._normalize(" ".join(pieces))
+        parts = line.split(" ")
+        if len(parts) != len(pieces):  # other white space in a piece
+            return [[word for word, _ in self._split(self._normalize(piece))] for piece in pieces]
+        out: list[list[str]] = [[] for _ in pieces]
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)
+        found = self._split(line)
+        owners = np.searchsorted(ends, np.fromiter((at for _, (at, _) in found), np.int64, len(found)), "right")
+        for owner, (word, _) in zip(owners.tolist(), found):
+            out[owner].append(word)
+        return out
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        parts: list[tuple[bytes, list[str | int]]] = []
+        plain, odd = [], []
+        for piece in pieces:
+            text = piece.decode()
+            (odd if self._marks.search(text) or not text.isascii() and re.search(r"\s", text) else plain).append(
+                (piece, text))
+        for start in range(0, len(plain), 1000):
+            some = plain[start:start + 1000]
+            parts += zip((piece for piece, _ in some), self._words_of([text for _, text in some]))
+        for piece, text in odd:
+            own: list[str | int] = []
+            at = 0
+            for mark in [*self._marks.finditer(text), None]:
+                own += [word for word, _ in self._split(self._normalize(text[at:mark and mark.start()]))]
+                if mark:
+                    own.append(self._special[mark[0]])
+                    at = mark.end()
+            parts.append((piece, own))
+        new = list({word for _, part in parts for word in part if isinstance(word, str)} - self._words.keys())
+        known, single = self._words, self._bytes.__getitem__
+        for word, ids in zip(new, self.merges.encode(new)):
+            known[word] = b"".join(map(single, ids))
+        for piece, part in parts:
+            self._pieces[piece] = b"".join([known[w] if isinstance(w, str) else single(w) for w in part])
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
+        cut = [text.split() for text in texts]
         if len(self._pieces) > self.MOST_PIECES:
             self._pieces.clear()
             self._words.clear()
-        new: set[str] = set()
+        new: set[bytes] = set()
         new.update(*cut)
-        self._learn(new - self._pieces.keys())
+        self._learn(list(new - self._pieces.keys()))
         return [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in cut]
 
 
+@lru_cache(1)
+def _encoder(definition: str) -> WordEncoder:
+    """One per process: tasks that follow each other there know each other's pieces."""
+    return WordEncoder(definition)
+
+
 def read_definition(path: str | None = None) -> str:
     """A tokenizer file's text; by default word_bpe_49k.json in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -220,10 +271,10 @@ def encode(docs: DataFrame, definition: str, id_column: str = "doc_id", text_col
     rules = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(rules.value)
+        encoder = _encoder(rules.value)
         for batch in batches:
             for part in _in_parts(batch, "text"):
-                ids = encoder.encode([text or "" for text in part["text"].to_pylist()])
+                ids = encoder.encode([text or b"" for text in part["text"].cast(pa.binary()).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part["doc"], pa.array(ids, pa.binary())], ["doc", "ids"])
 
     return texts.mapInArrow(run, f"doc {dict(texts.dtypes)['doc']}, ids binary")
