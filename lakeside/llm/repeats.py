@@ -26,13 +26,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeside.llm.text_arrays import BYTE_SYMBOLS, SpanHashes, among, blocks, expand, find_words, text_bytes
 
 SHARD_BYTES = 12_000_000
-BLOCK_BYTES = 1_500_000
+BLOCK_BYTES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -119,6 +119,13 @@ def repeated(values: np.ndarray) -> np.ndarray:
     return again[np.insert(again[1:] != again[:-1], 0, True)] if len(again) else again
 
 
+def _twice_at_most(ordered: np.ndarray) -> np.ndarray:
+    """Marks two of each value: a shard tells so that it holds something more than once."""
+    kept = np.ones(len(ordered), bool)
+    kept[2:] = ordered[2:] != ordered[:-2]
+    return kept
+
+
 def _received(table: pa.Table, column: str, chosen: np.ndarray | None = None) -> np.ndarray:
     values = table[column].to_numpy().astype(np.int64, copy=False).view(np.uint64)
     return np.unique(values if chosen is None else values[chosen])
@@ -146,8 +153,7 @@ class Passes:
 
     def contexts(self, texts: pa.Table, shared: pa.Table) -> pa.Table:
         if not len(texts):
-            return _rows(0, anchor=np.zeros(0, np.uint64), context=np.zeros(0, np.uint64),
-                         again=np.zeros(0, np.uint64))
+            return _rows(0, anchor=np.zeros(0, np.uint64), context=np.zeros(0, np.uint64))
         anchors, contexts = [], []
         for _, _, block in text_blocks(texts, self.scheme):
             anchors.append(block.anchors)
@@ -155,9 +161,9 @@ class Passes:
         anchors, contexts = _joined(anchors), _joined(contexts)
         live = among(anchors, np.union1d(repeated(anchors), _received(shared, "hash")))
         anchors, contexts = anchors[live], contexts[live]
-        distinct, first, times = np.unique(contexts, return_index=True, return_counts=True)
-        return _rows(_shard(texts), anchor=anchors[first], context=distinct,
-                     again=(times > 1).astype(np.uint64))
+        order = np.argsort(contexts)
+        told = order[_twice_at_most(contexts[order])]
+        return _rows(_shard(texts), anchor=anchors[told], context=contexts[told])
 
     def windows(self, texts: pa.Table, known: pa.Table) -> pa.Table:
         """The windows of one run for each context that this shard speaks for."""
@@ -170,8 +176,8 @@ class Passes:
                 seen, first = np.unique(contexts[runs], return_index=True)
                 found.append(block.windows(runs[first])[1])
                 compare = np.setdiff1d(compare, seen, assume_unique=True)
-        distinct, times = np.unique(_joined(found), return_counts=True)
-        return _rows(_shard(texts), hash=distinct, again=(times > 1).astype(np.uint64))
+        found = np.sort(_joined(found))
+        return _rows(_shard(texts), hash=found[_twice_at_most(found)])
 
     def cover(self, texts: pa.Table, known: pa.Table) -> pa.Table:
         """Mark what the repeated contexts and windows in ``known`` cover, and report it."""
@@ -215,23 +221,24 @@ def repeats(docs: DataFrame, id_column: str, text_column: str, scheme: Scheme,
         return (dealt.groupBy("shard").cogroup(told.groupBy("shard"))
                 .applyInArrow(lambda texts, rows: step(texts, rows), out))
 
-    anchors = dealt.groupBy("shard").applyInArrow(lambda texts: passes.anchors(texts),
-                                                   "shard int, hash long")
-    shared = anchors.join(anchors.groupBy("hash").count().where("count > 1"), "hash", "left_semi")
-    contexts = with_texts(shared, passes.contexts, "shard int, anchor long, context long, again long")
-    counted = contexts.groupBy("anchor", "context").agg(
-        (F.sum(F.lit(1) + F.col("again")) > 1).alias("repeats"), F.min("shard").alias("speaker"))
-    varied = (counted.groupBy("anchor").agg(F.min("context").alias("low"), F.max("context").alias("high"))
-              .where("low != high").select("anchor", F.lit(True).alias("varied")))
-    status = (contexts.join(counted, ["anchor", "context"]).join(varied, "anchor", "left")
-              .select("shard", "context", "repeats",
-                      (F.col("varied").isNotNull() & (F.col("shard") == F.col("speaker"))).alias("compare")))
+    def seen(*columns: str) -> WindowSpec:
+        return Window.partitionBy(*columns)
+
+    # At most two rows of a shard have one hash, so no window below grows with the copies of a text.
+    anchors = dealt.groupBy("shard").applyInArrow(lambda texts: passes.anchors(texts), "shard int, hash long")
+    shared = anchors.withColumn("n", F.count("*").over(seen("hash"))).where("n > 1").select("shard", "hash")
+    contexts = (with_texts(shared, passes.contexts, "shard int, anchor long, context long")
+                .withColumns({"repeats": F.count("*").over(seen("context")) > 1,
+                              "speaker": F.min("shard").over(seen("context"))}))
+    varied = (contexts.where("shard = speaker").groupBy("anchor")
+              .agg((F.min("context") != F.max("context")).alias("varied")).where("varied"))
+    status = contexts.join(varied, "anchor", "left").select(
+        "shard", "context", "repeats", (F.col("varied").isNotNull() & (F.col("shard") == F.col("speaker"))).alias("compare"))
     windows = with_texts(status.where("compare").select("shard", "context", "compare"),
-                         passes.windows, "shard int, hash long, again long")
-    again = windows.groupBy("hash").agg(F.sum(F.lit(1) + F.col("again")).alias("n")).where("n > 1")
+                         passes.windows, "shard int, hash long")
+    again = windows.withColumn("n", F.count("*").over(seen("hash"))).where("n > 1")
     told = (status.where("repeats OR compare")
             .select("shard", F.col("context").alias("hash"),
                     F.when(F.col("repeats"), WHOLE).otherwise(OPEN).alias("kind"))
-            .unionByName(windows.join(again, "hash", "left_semi")
-                         .select("shard", "hash", F.lit(WINDOW).alias("kind"))))
+            .unionByName(again.select("shard", "hash", F.lit(WINDOW).alias("kind"))))
     return with_texts(told, passes.cover, f"doc {dict(texts.dtypes)['doc']}, {schema}")
