@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeside.session import scratch_root
+
 #: A line goes if over this share of its site's pages have it, and at least so many pages.
 RATIO, MIN_PAGES = 0.1, 5
+#: Up to so many frequent lines in all (8 bytes each) are sent to every task; more are joined by site.
+MOST_SENT = 1_000_000
 
 
 def _keys(text: Column) -> Column:
@@ -36,7 +40,10 @@ def drop_boilerplate(docs: DataFrame, text_column: str = "text", site_column: st
     """
     site, text = F.coalesce(F.col(site_column).cast("string"), F.lit("")), F.col(text_column)
     frequent = boilerplate(docs.select(site.alias("site"), text.alias("text")), ratio, min_pages)
-    frequent = frequent.select(F.col("site").alias("_site"), F.col("drop").alias("_drop"))
+    scratch_root(docs.sparkSession)
+    frequent = frequent.select(F.col("site").alias("_site"), F.col("drop").alias("_drop")).checkpoint()
+    if (frequent.agg(F.sum(F.size("_drop"))).first()[0] or 0) <= MOST_SENT:
+        frequent = F.broadcast(frequent)
     joined = docs.join(frequent, site == F.col("_site"), "left")
     kept = F.when(F.arrays_overlap(_keys(text), "_drop"), F.filter(
         F.arrays_zip(F.split(text, "\n").alias("line"), _keys(text).alias("key")),
