@@ -174,7 +174,7 @@ class WordEncoder:
     has grown large.
     """
 
-    MOST_PIECES = 2_000_000
+    MOST_PIECES = 700_000
 
     def __init__(self, definition: str):
         rules = json.loads(definition)
