@@ -174,7 +174,7 @@ class WordEncoder:
     has grown large.
     """
 
-    MOST_PIECES = 700_000
+    MOST_PIECES, MOST_WORDS = 500_000, 700_000
 
     def __init__(self, definition: str):
         rules = json.loads(definition)
@@ -234,6 +234,7 @@ class WordEncoder:
         cut = [text.split() for text in texts]
         if len(self._pieces) > self.MOST_PIECES:
             self._pieces.clear()
+        if len(self._words) > self.MOST_WORDS:
             self._words.clear()
         new: set[bytes] = set()
         new.update(*cut)
