@@ -14,6 +14,7 @@ order, so upper case sorts before lower case and accented letters after all ASCI
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -182,11 +183,12 @@ class CellTable:
     def put(self, puts: DataFrame) -> DataFrame:
         """Apply a batch of puts and store the new state, sorted by row key, as a new version.
 
-        The new state is checkpointed first, so it no longer depends on the version it was
+        Versions are numbered by time, so files that an interrupted put left behind never join a
+        later state. The new state is checkpointed first, so it no longer depends on the version it was
         computed from. Returns the puts that were set aside.
         """
         families = self.families()
-        version = (self.latest_version() or 0) + 1
+        version = max(time.time_ns(), (self.latest_version() or 0) + 1)
         new_state = merge_puts(self.cells(), puts, families).checkpoint()
         (new_state.orderBy(*COORDINATE)
          .select(*STATE_COLUMNS, F.lit(version).cast("bigint").alias(VERSION))

@@ -8,12 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "lakeside", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "lakeside", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE with skew handling, no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE with skew handling, no web UI.
+
+    Master and shuffle partitions are set only if given; otherwise what the job was submitted with
+    holds.
+    """
     builder = (
-        SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -21,6 +24,10 @@ def build_session(master: str = "local[*]", app: str = "lakeside", shuffle_parti
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

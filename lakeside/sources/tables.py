@@ -18,24 +18,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan yields fewer partitions than that.
-
-    A Parquet file with one row group is read by one task however many cores there are; jobs
-    that parse text row by row then run on a single core. Rows are hash partitioned on all
-    their columns, which is deterministic when a task is retried and, unlike a round-robin
-    repartition, needs no sort of the whole input first. Cluster-sized inputs have far more
-    splits than cores, so for them this returns ``df`` unchanged and adds no shuffle.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores, *df.columns) if partitions < cores else df
-
-
 def read_table_in_stored_order(spark: SparkSession, tables_dir: str, name: str,
                                seq: str = "seq") -> DataFrame:
     """Read a table with a column giving each row's stored position (file, then row in file)."""

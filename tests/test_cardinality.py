@@ -7,7 +7,7 @@ from lakeside.operators import cardinality as ops
 from lakeside.plans.cardinality import append_daily_sketches, load_visit_table, store_daily_sketches
 from lakeside.session import new_database
 
-# The 72 listed visits: date -> users in row order (repeats included).
+# Visits invented for the test, date -> users in row order, with repeats.
 LISTED = {
     "2021-09-27": [101, 102, 101],
     "2021-09-28": [103],

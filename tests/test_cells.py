@@ -8,11 +8,11 @@ from lakeside.session import new_database
 # The five students of the example session, as (row key, student id, class, understanding,
 # programming); names and numbers are made up for the test.
 STUDENTS = [
-    ("Tom", "20210000000001", "1", "75", "82"),
-    ("Jerry", "20210000000002", "1", "85", "67"),
-    ("Jack", "20210000000003", "2", "80", "80"),
-    ("Rose", "20210000000004", "2", "60", "61"),
-    ("Lee", "20210000000005", "1", "90", "81"),
+    ("Wim", "7001", "3", "91", "58"),
+    ("Lena", "7002", "3", "64", "77"),
+    ("Kira", "7003", "4", "70", "93"),
+    ("Tilda", "7004", "4", "55", "49"),
+    ("Noor", "7005", "3", "88", "86"),
 ]
 
 
@@ -41,30 +41,30 @@ def _keys(df):
 def test_example_session_reads(spark):
     cells = ops.current_cells(_puts(spark, _student_puts()))
     assert cells.count() == 20
-    lee = {r.qualifier: r.value for r in ops.get_family(cells, ["Lee", "Lee"], "score").collect()}
-    assert lee == {"programming": "81", "understanding": "90"}
-    scan1 = ops.range_scan(cells, "Jack", "Tom")
-    assert scan1.count() == 16 and _keys(scan1) == ["Jack", "Jerry", "Lee", "Rose"]
-    scan2 = ops.range_scan(cells, "Jack", "Rose")
-    assert scan2.count() == 12 and _keys(scan2) == ["Jack", "Jerry", "Lee"]
+    lee = {r.qualifier: r.value for r in ops.get_family(cells, ["Noor", "Noor"], "score").collect()}
+    assert lee == {"programming": "86", "understanding": "88"}
+    scan1 = ops.range_scan(cells, "Kira", "Wim")
+    assert scan1.count() == 16 and _keys(scan1) == ["Kira", "Lena", "Noor", "Tilda"]
+    scan2 = ops.range_scan(cells, "Kira", "Tilda")
+    assert scan2.count() == 12 and _keys(scan2) == ["Kira", "Lena", "Noor"]
     assert ops.range_scan(cells, "", "").count() == 20
-    assert ops.range_scan(cells, None, "Jerry").count() == 4
-    assert ops.range_scan(cells, "Tom", "Jack").count() == 0
+    assert ops.range_scan(cells, None, "Lena").count() == 4
+    assert ops.range_scan(cells, "Wim", "Kira").count() == 0
     ordered = [tuple(r)[:3] for r in scan1.collect()]
     assert ordered == sorted(ordered)
 
 
 def test_last_write_wins_ties_and_undeclared(spark):
     rows = [
-        ("Tom", "score", "math", "10", 5),
-        ("Tom", "score", "math", "90", 7),
-        ("Tom", "score", "math", "70", 6),  # older put stored later loses
-        ("Tom", "info", "name", "Tom", 3),
-        ("Tom", "info", "name", "Thomas", 3),  # tie on version: stored later wins
-        ("Tom", "Score", "math", "1", 99),  # undeclared family, case counts
-        ("Tom", "extra", "x", "y", 1),
-        ("Tom", "info", "note", "", 1),  # an empty value is a value
-        ("Tom", "score", "note", "good", 1),
+        ("Wim", "score", "math", "10", 5),
+        ("Wim", "score", "math", "90", 7),
+        ("Wim", "score", "math", "70", 6),  # older put stored later loses
+        ("Wim", "info", "name", "Wim", 3),
+        ("Wim", "info", "name", "Thomas", 3),  # tie on version: stored later wins
+        ("Wim", "Score", "math", "1", 99),  # undeclared family, case counts
+        ("Wim", "extra", "x", "y", 1),
+        ("Wim", "info", "note", "", 1),  # an empty value is a value
+        ("Wim", "score", "note", "good", 1),
     ]
     puts = _puts(spark, rows)
     cells = {(r.family, r.qualifier): (r.value, r.version) for r in ops.current_cells(puts).collect()}
@@ -92,7 +92,7 @@ def test_merge_is_idempotent_and_equals_one_pass(spark, data_root):
 def test_get_family_rejects_undeclared(spark):
     cells = ops.current_cells(_puts(spark, _student_puts()))
     with pytest.raises(ValueError):
-        ops.get_family(cells, ["Lee"], "extra")
+        ops.get_family(cells, ["Noor"], "extra")
 
 
 def test_table_lifecycle(spark):
@@ -111,25 +111,25 @@ def test_table_lifecycle(spark):
 
 def test_session_output_and_drop(spark, tmp_path):
     name = f"{new_database(spark, 'school')}.student"
-    out = run_session(spark, _puts(spark, _student_puts()), name, key="Lee",
+    out = run_session(spark, _puts(spark, _student_puts()), name, key="Noor",
                       result_path=str(tmp_path / "session"))
     calls = {}
     for r in out.collect():
         calls.setdefault(r.call, []).append(r.row_key)
-    assert sorted(calls["get"]) == ["Lee", "Lee"]
+    assert sorted(calls["get"]) == ["Noor", "Noor"]
     assert len(calls["scan1"]) == 16 and len(calls["scan2"]) == 12
     assert not spark.catalog.tableExists(name)
 
 
 def test_lookup_names(spark):
-    rows = _student_puts() + [("Lee", "info", "name", "Lee", 100), ("Zed", "info", "student_id",
-                                                                      "20210000000005", 1),
-                              ("Zed", "info", "name", "Zed", 1), ("Tom", "info", "name", "Tom", 1)]
+    rows = _student_puts() + [("Noor", "info", "name", "Noor", 100), ("Zed", "info", "student_id",
+                                                                      "7005", 1),
+                              ("Zed", "info", "name", "Zed", 1), ("Wim", "info", "name", "Wim", 1)]
     cells = ops.current_cells(_puts(spark, rows))
-    ids = ["20210000000005", None, "20210000000001", "nope", "20210000000005", "20210000000003"]
+    ids = ["7005", None, "7001", "nope", "7005", "7003"]
     got = [tuple(r) for r in ops.lookup_names(spark, cells, ids).collect()]
-    assert got == [(1, "20210000000005", "Lee"), (2, None, None), (3, "20210000000001", "Tom"),
-                   (4, "nope", None), (5, "20210000000005", "Lee"), (6, "20210000000003", None)]
+    assert got == [(1, "7005", "Noor"), (2, None, None), (3, "7001", "Wim"),
+                   (4, "nope", None), (5, "7005", "Noor"), (6, "7003", None)]
 
 
 def _python_current_cells(path):
@@ -171,7 +171,7 @@ def test_upsert_and_lookup_match_brute_force(spark, data_root, size):
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
-@pytest.mark.parametrize("start,stop", [("Jack", "Tom"), ("", "K"), ("Roster", None), ("b", "a")])
+@pytest.mark.parametrize("start,stop", [("Kira", "Wim"), ("", "K"), ("Roster", None), ("b", "a")])
 def test_scan_and_maps_match_brute_force(spark, data_root, size, start, stop):
     from lakeside.plans.cells import cell_range_scan, cell_rows_as_maps
 
@@ -216,9 +216,9 @@ def test_get_family_and_session_match_brute_force(spark, data_root, size):
 
 
 def test_resolve_names_for_a_request_table(spark):
-    cells = ops.current_cells(_puts(spark, _student_puts() + [("Lee", "info", "name", "Lee", 100)]))
-    requests = spark.createDataFrame([(10, "20210000000005"), (11, None), (12, "x")],
+    cells = ops.current_cells(_puts(spark, _student_puts() + [("Noor", "info", "name", "Noor", 100)]))
+    requests = spark.createDataFrame([(10, "7005"), (11, None), (12, "x")],
                                      "request_id INT, student_id STRING")
     got = sorted(tuple(r) for r in ops.resolve_names(cells, requests)
                  .select("request_id", "student_id", "name").collect())
-    assert got == [(10, "20210000000005", "Lee"), (11, None, None), (12, "x", None)]
+    assert got == [(10, "7005", "Noor"), (11, None, None), (12, "x", None)]

@@ -1,4 +1,5 @@
 from lakeside.__main__ import jobs, main
+from lakeside.session import build_session
 
 
 def test_jobs_cover_every_area():
@@ -14,3 +15,9 @@ def test_cli_writes_a_result(spark, data_root, tmp_path, capsys):
     out = str(tmp_path / "result")
     main(["household_ratio_filter", f"{data_root}/sf0.001", "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_submitted_settings_hold(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.master
+    session = build_session()
+    assert (session.conf.get("spark.sql.shuffle.partitions"), session.sparkContext.master) == before

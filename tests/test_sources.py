@@ -1,6 +1,8 @@
 import glob
 import os
 
+import pytest
+
 from lakeside.operators.spend import REPORT_SCHEMA
 from lakeside.sources.keyed_table import KeyedTable
 from lakeside.sources.tables import read_text_lines, stream_path, write_tsv
@@ -33,3 +35,28 @@ def test_empty_keyed_table_reads_as_empty(spark, tmp_path):
     assert table.read().schema == REPORT_SCHEMA
     assert table.latest_snapshot() is None
     assert not os.path.exists(tmp_path / "nothing")
+
+
+def _rows(spark, keys, value):
+    return spark.createDataFrame([(k, value) for k in keys], "key INT, value INT")
+
+
+def test_interrupted_compaction_and_upsert_lose_nothing(spark, tmp_path):
+    rows = _rows(spark, range(50), 1)
+    table = KeyedTable(spark, str(tmp_path / "keyed"), ["key"], rows.schema)
+    table.upsert(rows, 0)
+    table.upsert(_rows(spark, range(5), 2), 1)
+    # What a stopped compaction and a stopped upsert leave behind: some files, no mark of success.
+    for folder in (table.attempt_path(1, "-snapshot"), table.attempt_path(2)):
+        _rows(spark, [1], 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    want = [(k, 2 if k < 5 else 1) for k in range(50)]
+    assert sorted(map(tuple, table.read().collect())) == want
+    table.compact(1)
+    assert table.latest_snapshot() == 1 and len(table._live()) == 2
+    assert sorted(map(tuple, table.read().collect())) == want
+
+
+def test_a_storage_error_is_not_an_empty_table(spark):
+    table = KeyedTable(spark, "nosuchstore://bucket/keyed", ["key"], _rows(spark, [1], 1).schema)
+    with pytest.raises(Exception, match="nosuchstore"):
+        table.read()

@@ -132,3 +132,10 @@ def test_job_over_log_files(spark, tmp_path):
     rows = run_totals_on_files(spark, str(logs), out, aside).orderBy("phone").collect()
     assert [tuple(r) for r in rows] == [("0137", 15, 150, 165), ("0138", 7, 158, 165)]
     assert sorted(r.line for r in spark.read.parquet(aside).collect()) == ["", "642"]
+
+
+def test_a_bad_line_of_any_frequency_is_one_row(spark):
+    grouped = spark.createDataFrame([(False, None, "", "too_few_fields", None, None, 3_000_000_000)],
+                                    "valid BOOLEAN, phone STRING, bad_line STRING, reason STRING, "
+                                    "_up BIGINT, _down BIGINT, _lines BIGINT")
+    assert [tuple(r) for r in traffic.set_aside_of(grouped).collect()] == [("", "too_few_fields", 3_000_000_000)]
