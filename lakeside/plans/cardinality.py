@@ -18,6 +18,31 @@ def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "visits")
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen in each week, how many came back in each later week.
+
+    Visits shrink to one row per visitor and week first, in which a visitor's first week is found.
+    """
+    weeks = (_visits(spark, tables_dir).where("user_id IS NOT NULL")
+             .select("user_id", F.date_trunc("week", "visit_date").cast("date").alias("week")).distinct())
+    first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    seen = (weeks.join(first, "user_id")
+            .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+            .agg(F.count("*").alias("users")))
+    sizes = first.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
+    return seen.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_later", "users", "cohort_users", (F.col("users") / F.col("cohort_users")).alias("retained"))
+
+
+VISITOR_RETENTION_SQL = """
+WITH weeks AS (SELECT DISTINCT user_id, date_trunc('week', visit_date)::DATE AS week FROM visits WHERE user_id IS NOT NULL),
+     first AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
+     sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM first GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INT), count(*), any_value(cohort_users), count(*) / any_value(cohort_users)
+FROM weeks JOIN first USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2
+"""
+
+
 def store_daily_sketches(visits: DataFrame, table: str) -> DataFrame:
     """Write one sketch per visit date to ``table`` and return the stored table."""
     save_as_table(ops.daily_sketches(visits), table)

@@ -43,6 +43,18 @@ def cell_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_state(spark, tables_dir).select(*ops.CELL_COLUMNS)
 
 
+def class_score_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each class's mean score in every subject, from the current cells.
+
+    Only scores of one to nine digits count. Students without a class form a class NULL.
+    """
+    cells = ops.current_cells(read_puts(spark, tables_dir))
+    classes = cells.where("family = 'info' AND qualifier = 'class'").select("row_key", F.col("value").alias("class"))
+    scores = cells.where(r"family = 'score' AND value RLIKE '^[0-9]{1,9}\\z'")
+    return (scores.join(classes, "row_key", "left").groupBy("class", F.col("qualifier").alias("subject"))
+            .agg(F.count("*").alias("students"), F.avg(F.col("value").cast("bigint")).alias("avg_score")))
+
+
 def cell_get_family(spark: SparkSession, tables_dir: str, keys=(SESSION_KEY,),
                     family: str = "score") -> DataFrame:
     """Current cells of ``family`` for the given row keys."""

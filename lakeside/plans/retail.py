@@ -33,6 +33,59 @@ def household_ratio_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.household_ratio_filter(read_table(spark, tables_dir, "household_demographics"))
 
 
+WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
+def store_weekday_sales(spark: SparkSession, tables_dir: str, year: int = 2000) -> DataFrame:
+    """TPC-DS q43 over all stores: each store's sales of one year, split by day of the week.
+
+    Lines are summed per store key and weekday before they meet the stores. A weekday without a
+    price gives NULL.
+    """
+    days = read_table(spark, tables_dir, "date_dim").where(F.col("d_year") == year)
+    sales = read_table(spark, tables_dir, "store_sales").join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+    by_key = sales.groupBy("ss_store_sk").agg(*[
+        F.sum(F.when(F.col("d_day_name") == day, F.col("ss_sales_price"))).alias(day) for day in WEEKDAYS])
+    stores = read_table(spark, tables_dir, "stores")
+    return (by_key.join(stores, F.col("ss_store_sk") == F.col("s_store_sk")).groupBy("s_store_name", "s_store_id")
+            .agg(*[F.sum(day).cast("decimal(17,2)").alias(f"{day[:3].lower()}_sales") for day in WEEKDAYS]))
+
+
+def three_channel_customer_days(spark: SparkSession, tables_dir: str, year: int = 2000) -> DataFrame:
+    """TPC-DS q38: how many customers, by name, bought through all three channels on one day.
+
+    The item number decides a line's channel: store, catalog or web for remainders 0, 1 and 2 by
+    three. NULL names are equal.
+    """
+    days = read_table(spark, tables_dir, "date_dim").where(F.col("d_year") == year)
+    lines = (read_table(spark, tables_dir, "store_sales")
+             .select("ss_sold_date_sk", "ss_customer_sk", F.pmod("ss_item_sk", F.lit(3)).alias("channel")).distinct())
+    buyers = (lines.join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+              .join(read_table(spark, tables_dir, "shoppers"), F.col("ss_customer_sk") == F.col("c_customer_sk")))
+    return (buyers.groupBy("c_last_name", "c_first_name", "d_date")
+            .agg(F.bit_or(F.expr("shiftleft(1, CAST(channel AS INT))")).alias("channels"))
+            .agg(F.count(F.when(F.col("channels") == 7, 1)).alias("customer_days")))
+
+
+STORE_WEEKDAY_SALES_SQL = """
+SELECT s_store_name, s_store_id,
+       sum(CASE WHEN d_day_name = 'Sunday' THEN ss_sales_price END), sum(CASE WHEN d_day_name = 'Monday' THEN ss_sales_price END),
+       sum(CASE WHEN d_day_name = 'Tuesday' THEN ss_sales_price END), sum(CASE WHEN d_day_name = 'Wednesday' THEN ss_sales_price END),
+       sum(CASE WHEN d_day_name = 'Thursday' THEN ss_sales_price END), sum(CASE WHEN d_day_name = 'Friday' THEN ss_sales_price END),
+       sum(CASE WHEN d_day_name = 'Saturday' THEN ss_sales_price END)
+FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN stores ON ss_store_sk = s_store_sk
+WHERE d_year = 2000 GROUP BY 1, 2
+"""
+
+THREE_CHANNEL_CUSTOMER_DAYS_SQL = """
+WITH buys AS (
+  SELECT DISTINCT c_last_name, c_first_name, d_date, ss_item_sk % 3 AS channel
+  FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN shoppers ON ss_customer_sk = c_customer_sk
+  WHERE d_year = 2000)
+SELECT count(*) FROM (SELECT 1 FROM buys GROUP BY c_last_name, c_first_name, d_date HAVING count(*) = 3)
+"""
+
+
 def shopper_sketch_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one sketch of all customers as a one-row table; read its estimate back beside the
     exact count."""

@@ -222,3 +222,16 @@ def test_resolve_names_for_a_request_table(spark):
     got = sorted(tuple(r) for r in ops.resolve_names(cells, requests)
                  .select("request_id", "student_id", "name").collect())
     assert got == [(10, "7005", "Noor"), (11, None, None), (12, "x", None)]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_class_score_report_matches_brute_force(spark, data_root, size):
+    from lakeside.plans.cells import class_score_report
+
+    tables, scores = f"{data_root}/{size}", {}
+    cells = {place: value for place, (value, _) in _python_current_cells(f"{tables}/student_cells.parquet").items()}
+    for (key, family, subject), value in cells.items():
+        if family == "score" and value.isascii() and value.isdigit() and len(value) < 10:
+            scores.setdefault((cells.get((key, "info", "class")), subject), []).append(int(value))
+    got = {(r["class"], r.subject): (r.students, r.avg_score) for r in class_score_report(spark, tables).collect()}
+    assert got == {group: (len(v), pytest.approx(sum(v) / len(v))) for group, v in scores.items()}
