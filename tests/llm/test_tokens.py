@@ -24,6 +24,21 @@ def test_word_encoder_equals_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_byte_encoder_equals_library():
+    """Made-up texts of marks, added tokens and white space of all kinds, with what was learned before."""
+    r = random.Random(5)
+    parts = [" ", "  ", "\n", "\t", "\r", "\x1c", "\u0085", "\u00a0", "\u2003", "\u2029", "\u3000", "a", "the", "don't", "'s",
+             "é", "”", "中", "🙂", "Рах", "12", "#", "_", "...", "b.", "<|endoftext|>", "<|endof", "text|>"]
+    definition = token_store.read_definition()
+    library, own = Tokenizer.from_str(definition), token_store.SpaceEncoder(definition)
+    for _ in range(40):
+        some = ["".join(r.choices(parts, k=r.randint(0, 25))) for _ in range(60)]
+        content = [text.encode() for text in some]
+        ids, counts = own.encode(np.frombuffer(b"".join(content), np.uint8), np.cumsum([0, *map(len, content)]))
+        for text, found in zip(some, np.split(ids, np.cumsum(counts)[:-1])):
+            assert found.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_encode_and_decode(spark):
     definition = word_bpe.read_definition()
     docs = spark.createDataFrame([*enumerate(ODD), (99, None)], "doc_id long, text string")
