@@ -173,7 +173,14 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
 def keep_usual(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                lang_column: str = "lang", source_column: str = "source") -> DataFrame:
-    """The documents that ``judge`` keeps. Columns stay as they are; a document without an id goes."""
-    kept = judge(docs, id_column, text_column, lang_column, source_column).where("kept").select(
-        F.col("doc").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_column] == kept["_kept"], "left_semi")
+    """The documents that ``judge`` keeps. Columns stay as they are.
+
+    Documents without an id, and different texts under one id, are each judged by themselves.
+    """
+    own = F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("hash"))
+    keyed = docs.select(own.alias("doc"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"),
+                        F.col(source_column).alias("source"))
+    kept = judge(keyed, "doc").where("kept").select(
+        F.col("doc.id").alias("_id"), F.col("doc.hash").alias("_hash")).distinct()
+    same = docs[id_column].eqNullSafe(kept["_id"]) & (F.xxhash64(docs[text_column]) == kept["_hash"])
+    return docs.join(kept, same, "left_semi")
