@@ -1,4 +1,7 @@
-"""Distinct-visitor jobs over the ``visits`` table, with daily sketches stored in ``visit_approx``."""
+"""Distinct-visitor jobs over the ``visits`` table, with daily sketches stored in ``visit_approx``.
+
+Jobs that take ``sketches`` use that table again if it exists, so sketches are built once.
+"""
 
 from __future__ import annotations
 
@@ -49,38 +52,45 @@ def store_daily_sketches(visits: DataFrame, table: str) -> DataFrame:
     return visits.sparkSession.table(table)
 
 
-def _sketch_table(spark: SparkSession, visits: DataFrame) -> DataFrame:
-    return store_daily_sketches(visits, f"{new_database(spark, 'visits')}.visit_approx")
+def _sketch_table(spark: SparkSession, visits: DataFrame, name: str | None = None) -> DataFrame:
+    """The stored sketches in table ``name``, built first if there is no such table; by default a fresh one.
+
+    Visits that came later are added to a stored table with ``append_daily_sketches``.
+    """
+    if name and spark.catalog.tableExists(name):
+        return spark.table(name)
+    return store_daily_sketches(visits, name or f"{new_database(spark, 'visits')}.visit_approx")
 
 
-def visit_daily_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visit_daily_sketches(spark: SparkSession, tables_dir: str, sketches: str | None = None) -> DataFrame:
     """Store one sketch per visit date in ``visit_approx``; each date's estimate."""
-    return ops.daily_estimates(_sketch_table(spark, _visits(spark, tables_dir)))
+    return ops.daily_estimates(_sketch_table(spark, _visits(spark, tables_dir), sketches))
 
 
-def recent_visitors(spark: SparkSession, tables_dir: str, as_of=None, days: int = 3) -> DataFrame:
+def recent_visitors(spark: SparkSession, tables_dir: str, as_of=None, days: int = 3,
+                    sketches: str | None = None) -> DataFrame:
     """Distinct visitors from ``as_of`` (default today) minus ``days`` on."""
     visits = _visits(spark, tables_dir)
-    return ops.recent_visitors(visits, _sketch_table(spark, visits), as_of, days)
+    return ops.recent_visitors(visits, _sketch_table(spark, visits, sketches), as_of, days)
 
 
 def visitors_in_range_approx(spark: SparkSession, tables_dir: str, from_date=DEFAULT_RANGE[0],
-                             to_date=DEFAULT_RANGE[1]) -> DataFrame:
+                             to_date=DEFAULT_RANGE[1], sketches: str | None = None) -> DataFrame:
     """Distinct visitors dated ``from_date``..``to_date``: merged stored sketches and exact count."""
     visits = _visits(spark, tables_dir)
-    return ops.visitors_in_range(visits, _sketch_table(spark, visits), from_date, to_date)
+    return ops.visitors_in_range(visits, _sketch_table(spark, visits, sketches), from_date, to_date)
 
 
-def weekly_visitors_from_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_visitors_from_sketches(spark: SparkSession, tables_dir: str, sketches: str | None = None) -> DataFrame:
     """Distinct visitors per Monday-started week, from stored daily sketches and exact."""
     visits = _visits(spark, tables_dir)
-    return ops.weekly_visitors(visits, _sketch_table(spark, visits))
+    return ops.weekly_visitors(visits, _sketch_table(spark, visits, sketches))
 
 
-def monthly_visitors_from_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_visitors_from_sketches(spark: SparkSession, tables_dir: str, sketches: str | None = None) -> DataFrame:
     """Distinct visitors per calendar month, from stored daily sketches and exact."""
     visits = _visits(spark, tables_dir)
-    return ops.monthly_visitors(visits, _sketch_table(spark, visits))
+    return ops.monthly_visitors(visits, _sketch_table(spark, visits, sketches))
 
 
 def daily_distinct_visitors_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

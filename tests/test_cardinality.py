@@ -4,7 +4,8 @@ from collections import defaultdict
 import pytest
 
 from lakeside.operators import cardinality as ops
-from lakeside.plans.cardinality import append_daily_sketches, load_visit_table, store_daily_sketches
+from lakeside.plans.cardinality import (
+    append_daily_sketches, load_visit_table, store_daily_sketches, weekly_visitors_from_sketches)
 from lakeside.session import new_database
 
 # Visits invented for the test, date -> users in row order, with repeats.
@@ -140,3 +141,13 @@ def test_generic_sketch_and_count_functions(spark):
         ops.build_sketches(df, "user_id", None, 14))
     with pytest.raises(Exception):
         ops.merge_sketches(mixed).collect()
+
+
+def test_stored_sketches_are_used_again(spark, tmp_path):
+    _listed(spark).write.parquet(str(tmp_path / "visits.parquet"))
+    name = f"{new_database(spark, 'visits')}.kept"
+    first = weekly_visitors_from_sketches(spark, str(tmp_path), sketches=name).collect()
+    files = spark.table(name).inputFiles()
+    again = weekly_visitors_from_sketches(spark, str(tmp_path), sketches=name)
+    assert sorted(again.collect()) == sorted(first) and set(files) <= set(again.inputFiles())
+    assert spark.table(name).inputFiles() == files
