@@ -59,10 +59,10 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 
 
 def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and ``n_repeat_words``.
 
-    Words are runs of characters other than space and 0x09-0x0D; a null text has none. A
-    duplicate line has a word and equals an earlier line.
+    Words are runs of characters other than space and 0x09-0x0D; a null text has none. Lines
+    without a word don't count. A duplicate line equals an earlier line.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     bare = F.trim(text, F.lit(SPACE))
@@ -75,16 +75,22 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_words(w).alias("n_repeat_words"))).alias("_words"),
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    ).select("*", "_words.*").drop("_words")
+        let(lines, lambda x: F.struct(
+            F.size(x).cast("long").alias("n_lines"),
+            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("_lines"),
+    ).select("*", "_words.*", "_lines.*").drop("_words", "_lines")
 
 
 def _vector() -> list[Column]:
-    """Statistics on scales on which most texts of one kind lie close to a normal distribution."""
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    return [F.log(words), F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words),
-            F.log1p(10 * F.col("n_symbols") / words), F.log1p(F.col("n_dup_lines")),
-            F.sqrt(F.col("n_repeat_words") / words)]
+    """Statistics on scales on which most texts of one kind lie close to a normal distribution.
+
+    The length comes last, see ``robust_distances``. The others are rates, which a long text does
+    not raise.
+    """
+    words, lines = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("n_lines"), F.lit(1))
+    return [F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words),
+            F.log1p(10 * F.col("n_symbols") / words), F.log1p(10 * F.col("n_dup_lines") / lines),
+            F.sqrt(F.col("n_repeat_words") / words), F.log(words)]
 
 
 def _estimate(sums: DataFrame, size: int) -> DataFrame:
@@ -103,12 +109,17 @@ def _estimate(sums: DataFrame, size: int) -> DataFrame:
     return out.drop(*[f"c{i}_{j}" for i in range(size) for j in range(i + 1)])
 
 
-def _with_distance(vectors: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance from the group's estimate."""
+def _with_distance(vectors: DataFrame, estimates: DataFrame, size: int, excess: bool = True) -> DataFrame:
+    """Add ``distance``, the squared Mahalanobis distance from the group's estimate.
+
+    Without ``excess``, the last value adds nothing where it is higher than the others let expect.
+    """
     out = vectors.join(estimates, "grp", "left")
     for i in range(size):
         done = sum((F.col(f"l{i}_{k}") * F.col(f"z{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"z{i}", (F.col(f"x{i}") - F.col(f"m{i}") - done) / F.col(f"l{i}_{i}"))
+    if not excess:
+        out = out.withColumn(f"z{size - 1}", F.least(F.col(f"z{size - 1}"), F.lit(0.0)))
     distance = sum((F.col(f"z{i}") ** 2 for i in range(size)), F.lit(0.0))
     return out.select(*vectors.columns, distance.alias("distance"))
 
@@ -120,6 +131,8 @@ def robust_distances(rows: DataFrame, group: Column, vector: list[Column]) -> Da
     group and estimates mean and covariance anew from them, which never raises the determinant.
     A group is only ever summed up: its rows fall into bins of distance, each with its count, sums
     and products, and the bins up to the quota are added. A null group has no distance.
+
+    The last value of the vector makes a row distant only by being low: a text may be of any length.
     """
     size = len(vector)
     keyed = rows.select("*", group.alias("grp"), *[v.alias(f"x{i}") for i, v in enumerate(vector)])
@@ -141,7 +154,7 @@ def robust_distances(rows: DataFrame, group: Column, vector: list[Column]) -> Da
                 .where(F.col("before") < CORE * F.col("all")).groupBy("grp")
                 .agg(*[F.sum(name).alias(name) for name in moments]))
         estimates = _estimate(core, size).checkpoint()
-    return _with_distance(keyed, estimates, size).drop("grp", *[f"x{i}" for i in range(size)])
+    return _with_distance(keyed, estimates, size, excess=False).drop("grp", *[f"x{i}" for i in range(size)])
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
