@@ -124,19 +124,20 @@ def _with_distance(vectors: DataFrame, estimates: DataFrame, size: int, excess:
     return out.select(*vectors.columns, distance.alias("distance"))
 
 
-def robust_distances(rows: DataFrame, group: Column, vector: list[Column]) -> DataFrame:
+def robust_distances(rows: DataFrame, group: Column, vector: list[Column], basis: Column) -> DataFrame:
     """Add ``distance``: how far a row's vector lies from the bulk of its group, squared.
 
     Starts from medians and quartiles. Each step then takes the nearest three quarters of every
     group and estimates mean and covariance anew from them, which never raises the determinant.
     A group is only ever summed up: its rows fall into bins of distance, each with its count, sums
     and products, and the bins up to the quota are added. A null group has no distance.
+    ``basis`` is an array of the groups whose estimates a row takes part in.
 
     The last value of the vector makes a row distant only by being low: a text may be of any length.
     """
     size = len(vector)
     keyed = rows.select("*", group.alias("grp"), *[v.alias(f"x{i}") for i, v in enumerate(vector)])
-    vectors = keyed.where("grp IS NOT NULL").select("grp", *[f"x{i}" for i in range(size)])
+    vectors = keyed.select(F.explode(basis).alias("grp"), *[f"x{i}" for i in range(size)])
     quartiles = vectors.groupBy("grp").agg(*[
         F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(size)])
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD)) for i in range(size)]
@@ -163,8 +164,9 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     ``base_failed`` holds for texts under 50 words, and for those with over half of their words in
     repeated runs of three. The others are judged by distance; those that failed take no part in
-    the estimates. Null languages and sources are groups of their own. A group too small to judge
-    keeps its documents, with a null distance.
+    the estimates. Null languages and sources are groups of their own. The documents of a small
+    source are compared with all of their language; a language too small for that keeps its
+    documents, with a null distance.
     """
     scratch_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc"), F.coalesce(F.col(lang_column).cast("string"), F.lit("")).alias("lang"),
@@ -174,11 +176,14 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).checkpoint()
     sizes = rows.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("here"))
-    sizes = sizes.withColumn("in_lang", F.sum("here").over(Window.partitionBy("lang")))
-    group = (F.when(F.col("base_failed"), None)
-             .when(F.col("here") >= MIN_GROUP, F.to_json(F.array("lang", "source")))
-             .when(F.col("in_lang") >= MIN_GROUP, F.to_json(F.array("lang"))))
-    judged = robust_distances(rows.join(sizes, ["lang", "source"], "left"), group, _vector())
+    sizes = sizes.withColumns({"in_lang": F.sum("here").over(Window.partitionBy("lang")),
+                               "least": F.min("here").over(Window.partitionBy("lang"))})
+    passed = ~F.col("base_failed")
+    own = F.when(passed & (F.col("here") >= MIN_GROUP), F.to_json(F.array("lang", "source")))
+    # Only a language with a small source needs an estimate, which then rests on all of its sources.
+    whole = F.when(passed & (F.col("least") < MIN_GROUP) & (F.col("in_lang") >= MIN_GROUP), F.to_json(F.array("lang")))
+    judged = robust_distances(rows.join(sizes, ["lang", "source"], "left"), F.coalesce(own, whole), _vector(),
+                              F.array_compact(F.array(own, whole)))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     return judged.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "distance", kept.alias("kept"))
