@@ -22,9 +22,12 @@ def _keys(text: Column) -> Column:
 def boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Rows (``site``, ``drop``): the hashes of a site's frequent lines, from columns ``site`` and ``text``.
 
+    Copies of a text within a site are one page: what was stored often is no boilerplate for that.
     The list is short whatever the site's size: a site has at most ``lines per page / ratio`` such lines.
     """
-    lines = pages.select("site", F.explode(F.array_distinct(_keys(F.col("text")))).alias("line")).where("line IS NOT NULL")
+    pages = pages.select("site", F.xxhash64("text").alias("copy"),
+                         F.array_distinct(_keys(F.col("text"))).alias("lines")).distinct()
+    lines = pages.select("site", F.explode("lines").alias("line")).where("line IS NOT NULL")
     pages_with = lines.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     return (pages_with.join(totals, "site").where(F.col("pages") > ratio * F.col("total"))
