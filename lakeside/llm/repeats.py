@@ -3,9 +3,10 @@
 A symbol is a word or a byte. Comparing all windows would shuffle many times the corpus, so the
 texts are dealt into shards and four passes narrow the search:
 
-1. Anchors. Each window has an anchor, its short gram with the smallest hash. Equal windows have
-   equal anchors, so a window whose anchor occurs once in the corpus can't repeat. Neighbouring
-   windows share their anchor, which leaves one row for many windows.
+1. Anchors. Each window has an anchor, its short gram with the smallest hash, and of equal ones the
+   leftmost. Equal windows have equal anchors at different places, also where they overlap, so a
+   window whose anchor occurs once in the corpus can't repeat. Neighbouring windows share their
+   anchor, which leaves one row for many windows.
 2. Contexts. For a repeated anchor, the text under all of its windows together is hashed. If
    that occurs twice, all of its windows repeat.
 3. Windows. What is left are the edges of repeated passages. Only where an anchor has several
@@ -64,11 +65,7 @@ class Block:
 
     def _find_runs(self) -> None:
         window, reach = self.scheme.window, self.scheme.reach
-        bits = np.uint64((reach - 1).bit_length())
-        mask = np.uint64((1 << int(bits)) - 1)
-        least = self.hashes.windows(self.scheme.anchor)
-        places = np.arange(len(least), dtype=np.uint64)
-        least = (least & ~mask) | (places & mask)  # the lowest bits tell where the smallest gram is
+        least = grams = self.hashes.windows(self.scheme.anchor)
         span = 1
         while span < reach:
             step = min(span, reach - span)
@@ -82,14 +79,15 @@ class Block:
         np.add.at(late, np.clip(tails, 0, len(least)), -1)
         valid &= np.cumsum(late[:-1]) == 0
         change = np.ones(len(least), bool)
-        change[1:] = (least[1:] != least[:-1]) | (valid[1:] != valid[:-1])
+        # The anchor moves on where a smaller gram comes in, and behind a window that begins with it.
+        change[1:] = (least[1:] != least[:-1]) | (grams[:len(least)][:-1] == least[:-1]) | (valid[1:] != valid[:-1])
         heads = self.bounds[:-1]
         change[heads[heads < len(least)]] = True
         first = np.flatnonzero(change)
         stop = np.append(first[1:], len(least))
         kept = valid[first] if len(first) else np.zeros(0, bool)
         self.first, self.last = first[kept], stop[kept] - 1
-        self.anchors = least[self.first] >> bits
+        self.anchors = least[self.first]
 
     def contexts(self) -> np.ndarray:
         """One hash for the text under all windows of a run."""
