@@ -27,13 +27,21 @@ STRONG = {
 }
 LEAST_ASSIGNED = 8
 
-#: Parts that say little alone. The short secrets are those that are no strong finding.
+#: Where a name may begin: also behind a prefix, as in DB_USER.
+_START = "(?<![A-Za-z0-9])"
+#: A secret key without a name: 40 characters, upper and lower case among them.
+_BARE = (r"(?<![A-Za-z0-9+/_.-])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])"
+         "[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])")
+
+#: Parts that say little alone. The short secrets are those that are no strong finding. An access
+#: key id is no secret, also where it is called an access key.
 WEAK = {
-    "login": rf"(?i:\b(?:user(?:name)?|login|account|client_?id|access_?id){_NAME}[A-Za-z0-9_.@+-]{{3,}})",
-    "key": rf"(?i:\b(?:(?:pass|pwd|passphrase|auth|credentials?){_NAME}{_VALUE}{{4,}}"
-           rf"|(?:password|passwd|secret|token|api_?key){_NAME}{_VALUE}{{4,7}}(?!{_VALUE})))",
+    "login": rf"(?i:{_START}(?:user(?:name)?|login|account|client_?id|access_?id){_NAME}[A-Za-z0-9_.@+-]{{3,}})",
+    "key": rf"(?:(?i:{_START}(?:(?:pass|pwd|passphrase|auth|credentials?){_NAME}{_VALUE}{{4,}}"
+           rf"|(?:password|passwd|secret|token|api_?key){_NAME}{_VALUE}{{4,7}}(?!{_VALUE})"
+           rf"|(?:secret[_\x20-]?(?:access[_\x20-]?)?|access[_\x20-]?)key{_NAME}(?!AKIA){_VALUE}{{4,}}))|{_BARE})",
     "endpoint": r"(?i:\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{4,}"
-                rf"|\b(?:host|endpoint|server){_NAME}[A-Za-z0-9.-]{{4,}})",
+                rf"|{_START}(?:host|endpoint|server){_NAME}[A-Za-z0-9.-]{{4,}})",
 }
 KINDS = [*STRONG, *WEAK]
 SECRETS = ["assign", "hex", "key"]
