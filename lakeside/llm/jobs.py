@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeside.llm import (
-    byte_repeats, contamination, licenses, passages, quality, secret_links, simhash, site_lines, token_store, word_bpe)
+    byte_repeats, contamination, licenses, passages, quality, secret_links, simhash, site_lines, token_store, warc,
+    word_bpe)
 from lakeside.session import new_folder
 from lakeside.sources.tables import read_table
 
@@ -87,3 +88,12 @@ def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses and license notices in the documents, with their coverage and place."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents")).withColumnRenamed("doc", "doc_id")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and list what a reader finds there."""
+    path = new_folder(spark, "archives")
+    warc.write_pages(read_table(spark, tables_dir, "pages"), path)
+    return warc.read_records(spark, path).select(
+        warc.page_of(F.col("record_id")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of(F.col("refers_to")).cast("long").alias("refers_to"))
