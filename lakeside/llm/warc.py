@@ -94,7 +94,7 @@ def page_of(record_id: Column) -> Column:
 def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", uri_column: str = "url",
                 payload_column: str = "html", least_revisit: int = LEAST_REVISIT, segment_bytes: int = SEGMENT_BYTES,
                 file_bytes: int = FILE_BYTES) -> None:
-    """Write a record for every page to archives of about ``file_bytes`` in the new folder ``path``.
+    """Write a record for every page to gzipped archives of about ``file_bytes`` of pages in the new folder ``path``.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the smallest id is stored and
     the others refer to it. A null payload is an empty one. Pages without an id are always stored. Repeated rows
@@ -112,7 +112,7 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", uri_col
     revisits = (digests.join(shared, F.col("digest") == F.col("same")).where("page > first")
                 .select(F.col("page").alias("own"), "same", "first").distinct())
     files = 1 + (digests.agg(F.sum("bytes")).first()[0] or 0) // file_bytes
-    placed = rows.repartition(files, "page").select("*", digest)
+    placed = rows.select("*", digest).repartition(files, "page", "digest")  # as the join wants it
     joined = placed.join(revisits, (F.col("page") == F.col("own")) & (F.col("digest") == F.col("same")), "left")
     named = joined.select(_name(F.col("page"), F.col("digest")).alias("name"), "uri", "payload", "digest",
                           _name(F.col("first"), F.col("digest")).alias("refers_to"), F.col("first").isNotNull().alias("again"))
@@ -132,7 +132,7 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", uri_col
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["record"])
 
     (named.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", RECORD_END).text(path))
+     .write.option("lineSep", RECORD_END).text(path, compression="gzip"))
 
 
 def _parsed(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
