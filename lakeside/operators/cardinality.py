@@ -182,6 +182,24 @@ def media_visitors(visits: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
         approx.media, "approx_users", "exact_users")
 
 
+def visitor_subtotals(sketch_table: DataFrame) -> DataFrame:
+    """Distinct visitors by month and media with subtotals, from stored (``visit_date``, ``media``) sketches alone.
+
+    ``level`` tells what a row covers: ``month_media``, ``month``, ``media`` or ``all``; ``month_start`` and
+    ``media`` are NULL where a row covers all of them. Sketches are merged by month and media first, so the
+    subtotals merge a few of those instead of the whole store again.
+    """
+    cells = (sketch_table.groupBy(F.trunc("visit_date", "month").alias("month_start"), "media")
+             .agg(F.hll_union_agg("hll").alias("hll")))
+    month, media = F.col("month_start"), F.col("media")
+    level = (F.when((F.grouping("month_start") == 0) & (F.grouping("media") == 0), "month_media")
+             .when(F.grouping("month_start") == 0, "month").otherwise("media"))
+    users = merged_estimate(F.col("hll")).alias("approx_users")
+    parts = cells.groupingSets([[month, media], [month], [media]], month, media).agg(level.alias("level"), users)
+    return parts.select("level", "month_start", "media", "approx_users").unionByName(
+        cells.agg(users).select(F.lit("all").alias("level"), "approx_users"), allowMissingColumns=True)
+
+
 def global_sketch(df: DataFrame, column: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """A one-row table with one BINARY column ``hll``: the sketch of all non-NULL values."""
     return build_sketches(df, column, None, lg_k)

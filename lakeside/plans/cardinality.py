@@ -93,6 +93,17 @@ def monthly_visitors_from_sketches(spark: SparkSession, tables_dir: str, sketche
     return ops.monthly_visitors(visits, _sketch_table(spark, visits, sketches))
 
 
+def visitor_subtotals_from_store(spark: SparkSession, tables_dir: str, sketches: str | None = None) -> DataFrame:
+    """Distinct visitors by month and media with subtotals, from stored sketches per date and media.
+
+    If table ``sketches`` exists, only it is read and no visits; otherwise it is written first.
+    """
+    name = sketches or f"{new_database(spark, 'visits')}.visit_media_approx"
+    if not spark.catalog.tableExists(name):
+        save_as_table(ops.build_sketches(_visits(spark, tables_dir), "user_id", ["visit_date", "media"]), name)
+    return ops.visitor_subtotals(spark.table(name))
+
+
 def daily_distinct_visitors_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and exact distinct visitors per visit date."""
     return ops.daily_visits_exact(_visits(spark, tables_dir))

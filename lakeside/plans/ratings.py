@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeside.operators import ratings as ops
-from lakeside.session import new_database
+from lakeside.operators import recommendations
+from lakeside.session import new_database, scratch_root
 from lakeside.sources.tables import read_table, save_as_table
 
 
@@ -59,6 +60,18 @@ def top_rater_favorites(spark: SparkSession, tables_dir: str, sex: str = "F",
     return ops.top_rater_favorites(raters, ratings, movies, sex, k)
 
 
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, errors: str | None = None) -> DataFrame:
+    """The ``k`` unseen catalog movies that every rater would probably rate highest.
+
+    The error on held-out rates is stored as a table beside that of the mean, by default in a fresh database.
+    """
+    ratings, movies = _t(spark, tables_dir, "ratings", "movies")
+    scratch_root(spark)
+    rates = recommendations.latest_rates(ratings).join(movies.select("movieid"), "movieid", "left_semi").checkpoint()
+    save_as_table(recommendations.held_out_error(rates), errors or f"{new_database(spark, 'ratings')}.held_out_error")
+    return recommendations.recommend(recommendations.learn(rates), ratings, movies, k)
+
+
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rate and counts per catalog movie with ratings."""
     ratings, movies = _t(spark, tables_dir, "ratings", "movies")
