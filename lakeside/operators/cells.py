@@ -6,14 +6,15 @@ a later write would. Puts carry ``seq``, their stored position (file, then row w
 to decide that tie. Puts that name an undeclared family are set aside and change nothing.
 
 The state is a plain Parquet table sorted by ``row_key``, so key lookups and range scans become
-pushed-down filters that skip row groups. A named :class:`CellTable` keeps every state it has
-had as a partition ``state_version`` and reads only the newest one (partition pruning), so a
-put never overwrites or deletes files. Keys compare as UTF-8 bytes, Spark's default string
+pushed-down filters that skip row groups. A named :class:`CellTable` stores each batch of puts as a
+layer of its own and merges layers when they are read, so a small put into a large table writes
+little, and no put overwrites or deletes files. Keys compare as UTF-8 bytes, Spark's default string
 order, so upper case sorts before lower case and accented letters after all ASCII.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterable
 
@@ -30,8 +31,10 @@ COORDINATE = ["row_key", "family", "qualifier"]
 STATE_DDL = ("row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT, "
              "seq STRUCT<file: STRING, row: BIGINT>")
 STATE_COLUMNS = CELL_COLUMNS + ["seq"]
-VERSION = "state_version"
-FAMILIES_PROPERTY = "cell.families"
+RANGE, LAYER = "key_range", "layer"
+FAMILIES_PROPERTY, SPLITS_PROPERTY = "cell.families", "cell.splits"
+#: A key range with more layers than this is compacted after a put.
+MOST_LAYERS = 20
 
 
 def declared(puts: DataFrame, families: Iterable[str] = DECLARED_FAMILIES) -> DataFrame:
@@ -77,6 +80,18 @@ def get_family(cells: DataFrame, keys: Iterable[str], family: str = "score",
         .select(*CELL_COLUMNS)
 
 
+def get_family_by_table(cells: DataFrame, keys: DataFrame, family: str = "score",
+                        families: Iterable[str] = DECLARED_FAMILIES) -> DataFrame:
+    """All cells of ``family`` for the row keys in column ``row_key`` of a table of any size.
+
+    Repeated and NULL keys change nothing. Catalyst sends a small table of keys to all tasks and
+    joins a large one by key.
+    """
+    check_family(family, families)
+    return cells.where(F.col("family") == F.lit(family)).join(keys.select("row_key"), "row_key", "left_semi").select(
+        *CELL_COLUMNS)
+
+
 def in_key_range(start: str | None, stop: str | None) -> Column:
     """``start <= row_key < stop``; an empty or NULL bound is open."""
     cond = F.lit(True)
@@ -139,7 +154,13 @@ class CellTable:
     ``create`` is a no-op for an existing table, even with other families; ``drop`` of an
     absent table is a no-op too. The table is external (stored at a given location, by default
     a fresh folder under the scratch root): dropping it removes the catalog entry and leaves the
-    files, and each ``put`` adds a new state version instead of rewriting the old one.
+    files.
+
+    A put stores only its own cells, as a new layer; reads take each cell's winner over all
+    layers. Row keys are divided into ranges at ``splits``, and ``compact`` merges the layers of one
+    range into one, so it rewrites only where many puts went. The merged layer gives the same cells
+    as those it replaces, so an interrupted put or compaction, a repeated one, or a put that comes in
+    between leaves the table right.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -150,54 +171,91 @@ class CellTable:
         """Whether the table is in the catalog."""
         return self.spark.catalog.tableExists(self.name)
 
-    def create(self, families: Iterable[str] = DECLARED_FAMILIES, location: str | None = None) -> None:
-        """Create the table with ``families`` unless it exists (then nothing changes)."""
+    def create(self, families: Iterable[str] = DECLARED_FAMILIES, location: str | None = None,
+               splits: Iterable[str] = ()) -> None:
+        """Create the table with ``families`` unless it exists (then nothing changes).
+
+        ``splits`` are the row keys at which a new range starts.
+        """
         if self.exists():
             return
-        fams = ",".join(families)
+        properties = ", ".join(
+            f"'{name}' = '{self._quoted(json.dumps(values))}'" for name, values in
+            [(FAMILIES_PROPERTY, list(families)), (SPLITS_PROPERTY, sorted(set(splits), key=str.encode))])
         where = location or new_folder(self.spark, "cell-table")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({STATE_DDL}, {VERSION} BIGINT) "
-                       f"USING parquet PARTITIONED BY ({VERSION}) LOCATION '{where}' "
-                       f"TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{fams}')")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({STATE_DDL}, {RANGE} INT, {LAYER} BIGINT) "
+                       f"USING parquet PARTITIONED BY ({RANGE}, {LAYER}) LOCATION '{where}' "
+                       f"TBLPROPERTIES ({properties})")
+
+    @staticmethod
+    def _quoted(text: str) -> str:
+        return text.replace("\\", "\\\\").replace("'", "\\'")
+
+    def _property(self, name: str) -> list[str]:
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{name}')").first()
+        return json.loads(found["value"])
 
     def families(self) -> tuple[str, ...]:
         """The declared families, from the table properties."""
-        props = {r["key"]: r["value"] for r in
-                 self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
-        return tuple(f for f in props.get(FAMILIES_PROPERTY, "").split(",") if f)
-
-    def latest_version(self) -> int | None:
-        """The newest state version; the partition list is metadata, one entry per put."""
-        versions = [int(r[0].split("=", 1)[1])
-                    for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        return max(versions) if versions else None
-
-    def cells(self) -> DataFrame:
-        """The current cells: the newest state version only."""
-        version = self.latest_version()
-        table = self.spark.table(self.name)
-        if version is None:
-            return table.where(F.lit(False)).drop(VERSION)
-        return table.where(F.col(VERSION) == F.lit(version)).drop(VERSION)
+        return tuple(self._property(FAMILIES_PROPERTY))
 
-    def put(self, puts: DataFrame) -> DataFrame:
-        """Apply a batch of puts and store the new state, sorted by row key, as a new version.
+    def layers(self) -> dict[int, list[int]]:
+        """The layers of every key range that holds cells; metadata, one entry per put and touched range."""
+        found: dict[int, list[int]] = {}
+        for partition in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            key_range, layer = (int(part.partition("=")[2]) for part in partition[0].split("/"))
+            found.setdefault(key_range, []).append(layer)
+        return found
 
-        Versions are numbered by time, so files that an interrupted put left behind never join a
-        later state. The new state is checkpointed first, so it no longer depends on the version it was
-        computed from. Returns the puts that were set aside.
+    def cells(self, ranges: Iterable[int] | None = None) -> DataFrame:
+        """The current cells, of the given key ranges only if there are any given.
+
+        A range with one layer is read as stored; filters on the row key reach the scan in either case.
+        """
+        layers = self.layers()
+        table = self.spark.table(self.name)
+        if ranges is not None:
+            table = table.where(F.col(RANGE).isin(*ranges))
+        merged = [key_range for key_range, of in layers.items() if len(of) == 1]
+        if len(merged) == len(layers):
+            return table.select(*STATE_COLUMNS)
+        return table.where(F.col(RANGE).isin(*merged)).select(*STATE_COLUMNS).unionByName(
+            current_cells(table.where(~F.col(RANGE).isin(*merged)), self.families()))
+
+    def _store(self, cells: DataFrame) -> None:
+        """Add a layer, sorted by key so that scans can skip parts of its files."""
+        key_range = sum(((F.col("row_key") >= F.lit(split)).cast("int") for split in self._property(SPLITS_PROPERTY)), F.lit(0))
+        (cells.select(*STATE_COLUMNS, key_range.alias(RANGE), F.lit(time.time_ns()).alias(LAYER))
+         .orderBy(RANGE, *COORDINATE).write.insertInto(self.name))
+
+    def put(self, puts: DataFrame, most_layers: int = MOST_LAYERS) -> DataFrame:
+        """Apply a batch of puts: store the winners among them as a new layer of their key ranges.
+
+        Ranges that have more than ``most_layers`` by then are compacted. Returns the puts that were
+        set aside.
         """
         families = self.families()
-        version = max(time.time_ns(), (self.latest_version() or 0) + 1)
-        new_state = merge_puts(self.cells(), puts, families).checkpoint()
-        (new_state.orderBy(*COORDINATE)
-         .select(*STATE_COLUMNS, F.lit(version).cast("bigint").alias(VERSION))
-         .write.insertInto(self.name))
+        self._store(current_cells(puts, families))
+        self.compact(most_layers)
         return undeclared(puts, families)
 
-    def get(self, keys: Iterable[str], family: str) -> DataFrame:
-        """Current cells of ``family`` for the given row keys."""
-        return get_family(self.cells(), keys, family, self.families())
+    def compact(self, most_layers: int = 1) -> None:
+        """Merge the layers of every key range that has more than ``most_layers``.
+
+        The replaced layers leave the catalog once the merged one is stored; their files stay.
+        """
+        crowded = {key_range: of for key_range, of in self.layers().items() if len(of) > most_layers}
+        if not crowded:
+            return
+        self._store(self.cells(crowded))
+        replaced = ", ".join(f"PARTITION ({RANGE} = {key_range}, {LAYER} = {layer})"
+                             for key_range, of in crowded.items() for layer in of)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {replaced}")
+
+    def get(self, keys: Iterable[str] | DataFrame, family: str) -> DataFrame:
+        """Current cells of ``family`` for the given row keys, a list or a table with column ``row_key``."""
+        find = get_family_by_table if isinstance(keys, DataFrame) else get_family
+        return find(self.cells(), keys, family, self.families())
 
     def scan(self, start: str | None, stop: str | None) -> DataFrame:
         """Current cells with ``start <= row_key < stop``, in key order."""

@@ -61,6 +61,11 @@ def cell_get_family(spark: SparkSession, tables_dir: str, keys=(SESSION_KEY,),
     return ops.get_family(current_state(spark, tables_dir), keys, family)
 
 
+def cell_get_family_by_table(spark: SparkSession, tables_dir: str, keys: DataFrame, family: str = "score") -> DataFrame:
+    """Current cells of ``family`` for all row keys held in a table."""
+    return ops.get_family_by_table(current_state(spark, tables_dir), keys, family)
+
+
 def cell_range_scan(spark: SparkSession, tables_dir: str, start="Jack", stop="Tom") -> DataFrame:
     """Current cells with ``start <= row_key < stop`` in key order."""
     return ops.range_scan(current_state(spark, tables_dir), start, stop)

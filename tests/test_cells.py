@@ -235,3 +235,61 @@ def test_class_score_report_matches_brute_force(spark, data_root, size):
             scores.setdefault((cells.get((key, "info", "class")), subject), []).append(int(value))
     got = {(r["class"], r.subject): (r.students, r.avg_score) for r in class_score_report(spark, tables).collect()}
     assert got == {group: (len(v), pytest.approx(sum(v) / len(v))) for group, v in scores.items()}
+
+
+def _table(spark, name="puts", **options):
+    table = ops.CellTable(spark, f"{new_database(spark, 'test_cells')}.{name}")
+    table.create(**options)
+    return table
+
+
+def _stored_rows(table):
+    return table.spark.table(table.name).count()
+
+
+def test_a_small_put_writes_only_its_own_cells(spark):
+    table = _table(spark, splits=["key 0500"])
+    table.put(_puts(spark, [(f"key {i:04}", "info", "name", "old", 1) for i in range(1000)]))
+    before = _stored_rows(table)
+    table.put(_puts(spark, [(f"key {i:04}", "info", "name", "new", 2) for i in range(10)]))
+    assert (before, _stored_rows(table)) == (1000, 1010)
+    assert table.cells().where("value = 'new'").count() == 10 and table.cells().count() == 1000
+
+
+def test_compaction_rewrites_crowded_ranges_and_changes_no_cell(spark):
+    """Keys on both sides of a split, one with a quote and a backslash in it."""
+    split = "m'\\"
+    table, puts = _table(spark, splits=[split, "é"]), []
+    for version in range(6):
+        batch = [(key, "info", "name", f"{key} {version}", version % 4) for key in ("a", split, "z", "é")[:1 + version % 4]]
+        puts += batch
+        table.put(_puts(spark, batch).withColumn("seq", F.struct(F.lit("f").alias("file"), F.lit(version).cast("long").alias("row"))))
+    expected = sorted(map(tuple, table.cells().collect()))
+    layers = {key_range: len(of) for key_range, of in table.layers().items()}
+    assert layers == {0: 6, 1: 4, 2: 1}
+    assert {r.row_key: r.value for r in table.cells().collect()} == {"a": "a 3", split: f"{split} 3", "z": "z 3", "é": "é 3"}
+    table.compact(4)
+    assert {key_range: len(of) for key_range, of in table.layers().items()} == {0: 1, 1: 4, 2: 1}
+    table.compact()
+    assert {len(of) for of in table.layers().values()} == {1} and _stored_rows(table) == 4
+    assert sorted(map(tuple, table.cells().collect())) == expected
+
+
+def test_puts_compact_by_themselves(spark):
+    table = _table(spark)
+    for version in range(5):
+        table.put(_puts(spark, [("a", "info", "name", str(version), version)]), most_layers=3)
+    assert len(table.layers()[0]) == 2 and table.cells().first().value == "4"
+    assert _table(spark).cells().count() == 0  # a table without puts
+
+
+def test_family_for_a_table_of_keys(spark):
+    cells = ops.current_cells(_puts(spark, _student_puts()))
+    known = [r[0] for r in cells.select("row_key").distinct().collect()]
+    asked = known[:2] * 2 + ["no such key", known[0].upper() + " "]
+    keys = spark.createDataFrame([(key, 1) for key in [*asked, None]], "row_key string, value int")
+    for family in ops.DECLARED_FAMILIES:
+        expected = sorted(map(tuple, ops.get_family(cells, asked, family).collect()))
+        assert sorted(map(tuple, ops.get_family_by_table(cells, keys, family).collect())) == expected and expected
+    with pytest.raises(ValueError):
+        ops.get_family_by_table(cells, keys, "Score")
