@@ -5,40 +5,27 @@ import pytest
 
 from lakeside.operators import cardinality as ops
 from lakeside.plans.cardinality import (
-    append_daily_sketches, load_visit_table, store_daily_sketches, weekly_visitors_from_sketches)
-from lakeside.session import new_database
-
-# Visits invented for the test, date -> users in row order, with repeats.
-LISTED = {
-    "2021-09-27": [101, 102, 101],
-    "2021-09-28": [103],
-    "2021-09-29": [103, 104, 105],
-    "2021-09-30": [106, 107],
-    "2021-10-01": [101, 102, 103, 104, 105, 106, 107, 101, 102],
-    "2021-10-02": [111, 112, 113, 114, 115, 116, 117, 121, 122, 123, 111, 112, 113],
-    "2021-10-03": [123, 124, 125, 126, 127, 211, 212, 213, 123],
-    "2021-10-04": [213, 214, 215, 216, 217, 221, 222, 223, 224, 225, 226, 227, 311, 213, 214],
-    "2021-10-05": [312, 313, 314, 315, 316, 317, 321, 322, 323, 324, 325, 326, 327,
-                   312, 313, 314, 315],
-}
-
-
-def _listed(spark):
-    media = ["organic search"] * 63 + ["paid search"] * 5 + ["referral"] * 4
-    rows = [(u, dt.date.fromisoformat(d)) for d, users in LISTED.items() for u in users]
-    rows = [(u, d, m) for (u, d), m in zip(rows, media)]
+    append_daily_sketches, load_visit_table, store_daily_sketches, visitor_subtotals_from_store, weekly_visitors_from_sketches)
+from lakeside.session import new_database, new_folder
+
+# Visits invented for the test: users by date, some of them repeatedly.
+USERS = {"2026-05-04": [1, 2, 2, 3], "2026-05-05": [3, 4], "2026-05-06": [None], "2026-05-07": list(range(10, 60)) * 2,
+         "2026-05-08": [4, 10, 11, 900], "2026-05-20": [1]}
+
+
+def _invented(spark):
+    rows = [(user, dt.date.fromisoformat(date), "email") for date, users in USERS.items() for user in users]
     return spark.createDataFrame(rows, "user_id INT, visit_date DATE, media STRING")
 
 
-def test_listed_visits_recent_counts(spark):
-    visits = _listed(spark)
-    assert visits.count() == 72
+def test_recent_counts(spark):
+    visits = _invented(spark)
     table = store_daily_sketches(visits, f"{new_database(spark, 'visits')}.visit_approx")
-    for as_of, want in (("2021-10-04", 49), ("2021-10-05", 42), ("2030-01-01", 0)):
+    for as_of, want in (("2026-05-07", 55), ("2026-05-08", 54), ("2026-05-11", 5), ("2026-06-01", 0)):
         row = ops.recent_visitors(visits, table, as_of, 3).collect()[0]
         assert (row.approx_users, row.exact_users) == (float(want), want)
     daily = {r.visit_date.isoformat(): r.users for r in ops.daily_visits_exact(visits).collect()}
-    assert daily == {d: len(set(u)) for d, u in LISTED.items()}
+    assert daily == {date: len(set(users) - {None}) for date, users in USERS.items()}
 
 
 def _brute(rows):
@@ -144,10 +131,34 @@ def test_generic_sketch_and_count_functions(spark):
 
 
 def test_stored_sketches_are_used_again(spark, tmp_path):
-    _listed(spark).write.parquet(str(tmp_path / "visits.parquet"))
+    _invented(spark).write.parquet(str(tmp_path / "visits.parquet"))
     name = f"{new_database(spark, 'visits')}.kept"
     first = weekly_visitors_from_sketches(spark, str(tmp_path), sketches=name).collect()
     files = spark.table(name).inputFiles()
     again = weekly_visitors_from_sketches(spark, str(tmp_path), sketches=name)
     assert sorted(again.collect()) == sorted(first) and set(files) <= set(again.inputFiles())
     assert spark.table(name).inputFiles() == files
+
+
+def test_subtotals_come_from_the_stored_table_alone(spark):
+    """Media that differ in case or are NULL, users of several months and media, and users that are NULL."""
+    rows = [(1, "2026-03-01", "email"), (1, "2026-03-31", "Email"), (1, "2026-04-01", None), (2, "2026-04-02", None),
+            (2, "2026-04-02", None), (None, "2026-05-01", "email")] + [(i, "2026-05-02", "social") for i in range(50)]
+    visits = spark.createDataFrame([(u, dt.date.fromisoformat(d), m) for u, d, m in rows], "user_id int, visit_date date, media string")
+    folder, table = new_folder(spark, "tables"), f"{new_database(spark, 'visits')}.sketches"
+    visits.write.parquet(f"{folder}/visits.parquet")
+    first = visitor_subtotals_from_store(spark, folder, table).collect()
+    again = visitor_subtotals_from_store(spark, "/no such folder", table).collect()
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    expected = defaultdict(set)
+    for user, date, media in rows:
+        month = dt.date.fromisoformat(date).replace(day=1)
+        for group in (("month_media", month, media), ("month", month, None), ("media", None, media), ("all", None, None)):
+            expected[group] |= {user} - {None}
+    found = {(r.level, r.month_start, r.media): r.approx_users for r in first}
+    assert found == {group: float(len(users)) for group, users in expected.items()} and len(first) == len(found)
+
+
+def test_subtotals_without_visits(spark):
+    empty = ops.build_sketches(_invented(spark).limit(0), "user_id", ["visit_date", "media"])
+    assert [tuple(r) for r in ops.visitor_subtotals(empty).collect()] == [("all", None, None, 0.0)]

@@ -139,3 +139,16 @@ def test_a_bad_line_of_any_frequency_is_one_row(spark):
                                     "valid BOOLEAN, phone STRING, bad_line STRING, reason STRING, "
                                     "_up BIGINT, _down BIGINT, _lines BIGINT")
     assert [tuple(r) for r in traffic.set_aside_of(grouped).collect()] == [("", "too_few_fields", 3_000_000_000)]
+
+
+def test_site_traffic(spark):
+    """Lines with and without a site, a shared address, an empty address, short and malformed lines."""
+    def line(address, *middle, up="10", down="20"):
+        return "\t".join(["1", "13000000000", "mac", address, *middle, "3", "4", up, down, "200"])
+
+    lines = [line("1.1.1.1", "a.example", "news"), line("1.1.1.1", "a.example", "news") + "\t\t", line("2.2.2.2", "a.example"),
+             line("", "A.example", up="-5"), line("1.1.1.1"), line("3.3.3.3", "", "news"), line("4.4.4.4", "b.example", up="x"),
+             "1\t2\t3\t4\t5\t6\t7\t8", "", "\t\t\t"]
+    found = traffic.site_traffic(spark.createDataFrame([(text,) for text in lines], "value string"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("a.example", 3, 2.0, 30, 60, 90), ("A.example", 1, 0.0, -5, 20, 15), (None, 2, 2.0, 20, 40, 60)], key=str)
