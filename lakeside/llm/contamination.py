@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeside.llm.identity import with_key, without
 from lakeside.llm.text_arrays import Wording, blocks, matches, mix, text_bytes
 
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 6, 7), (0, 1, 3, 5, 6, 7))
@@ -125,6 +126,10 @@ def _searcher(docs: DataFrame, block: pa.Table):
 
 def drop_contaminated(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
-    """The documents that hold none of the test passages. Columns stay as they are."""
-    found = find_passages(docs, tests, id_column, text_column).select("doc").distinct()
-    return docs.join(found, docs[id_column] == found["doc"], "left_anti")
+    """The documents that hold none of the test passages. Columns stay as they are.
+
+    Different texts under one id are documents of their own.
+    """
+    keyed = with_key(docs, id_column, text_column)
+    found = find_passages(keyed, tests, "key", "text").select(F.col("doc").alias("gone")).distinct()
+    return without(keyed, found).select("row.*")

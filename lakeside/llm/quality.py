@@ -29,6 +29,8 @@ MIN_GROUP = 200
 #: Least standard deviation of a statistic. Where most texts have no repeated line and no symbol at
 #: all, one of either must not make a document an outlier.
 LEAST_SPREAD = 0.25
+#: Up to so many groups, their sizes and estimates are sent to every task.
+MOST_SENT = 100_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -93,6 +95,15 @@ def _vector() -> list[Column]:
             F.sqrt(F.col("n_repeat_words") / words), F.log(words)]
 
 
+def _known(table: DataFrame) -> DataFrame:
+    """A stored table with a row for each group; sent to all tasks unless there are very many groups.
+
+    So a large group stays spread over the tasks that read it.
+    """
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
 def _estimate(sums: DataFrame, size: int) -> DataFrame:
     """Mean and Cholesky factor of the covariance from a group's count, sums and products."""
     mean = [F.col(f"s{i}") / F.col("n") for i in range(size)]
@@ -137,12 +148,12 @@ def robust_distances(rows: DataFrame, group: Column, vector: list[Column], basis
     """
     size = len(vector)
     keyed = rows.select("*", group.alias("grp"), *[v.alias(f"x{i}") for i, v in enumerate(vector)])
-    vectors = keyed.select(F.explode(basis).alias("grp"), *[f"x{i}" for i in range(size)])
+    vectors = keyed.select(F.explode(basis).alias("grp"), *[f"x{i}" for i in range(size)]).checkpoint()
     quartiles = vectors.groupBy("grp").agg(*[
         F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(size)])
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD)) for i in range(size)]
-    estimates = quartiles.select("grp", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(size)], *[
-        (spread[i] if i == j else F.lit(0.0)).alias(f"l{i}_{j}") for i in range(size) for j in range(i + 1)])
+    estimates = _known(quartiles.select("grp", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(size)], *[
+        (spread[i] if i == j else F.lit(0.0)).alias(f"l{i}_{j}") for i in range(size) for j in range(i + 1)]))
     moments = {"n": F.lit(1)} | {f"s{i}": F.col(f"x{i}") for i in range(size)} | {
         f"p{i}_{j}": F.col(f"x{i}") * F.col(f"x{j}") for i in range(size) for j in range(i + 1)}
     for _ in range(STEPS):
@@ -154,44 +165,52 @@ def robust_distances(rows: DataFrame, group: Column, vector: list[Column], basis
                                   "all": F.sum("n").over(Window.partitionBy("grp"))})
                 .where(F.col("before") < CORE * F.col("all")).groupBy("grp")
                 .agg(*[F.sum(name).alias(name) for name in moments]))
-        estimates = _estimate(core, size).checkpoint()
+        estimates = _known(_estimate(core, size))
     return _with_distance(keyed, estimates, size, excess=False).drop("grp", *[f"x{i}" for i in range(size)])
 
 
-def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          lang_column: str = "lang", source_column: str = "source") -> DataFrame:
-    """One row per document: ``doc``, the statistics, ``base_failed``, ``distance`` and ``kept``.
-
-    ``base_failed`` holds for texts under 50 words, and for those with over half of their words in
-    repeated runs of three. The others are judged by distance; those that failed take no part in
-    the estimates. Null languages and sources are groups of their own. The documents of a small
-    source are compared with all of their language; a language too small for that keeps its
-    documents, with a null distance.
-    """
+def _judged(docs: DataFrame, carried: Column, text_column: str, lang_column: str, source_column: str) -> DataFrame:
+    """The statistics and verdict of every document, with one more column of its own."""
     scratch_root(docs.sparkSession)
-    texts = docs.select(F.col(id_column).alias("doc"), F.coalesce(F.col(lang_column).cast("string"), F.lit("")).alias("lang"),
+    texts = docs.select(carried, F.coalesce(F.col(lang_column).cast("string"), F.lit("")).alias("lang"),
                         F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"),
                         F.col(text_column).cast("string").alias("text"))
     rows = text_statistics(texts).drop("text").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))).checkpoint()
     sizes = rows.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("here"))
-    sizes = sizes.withColumns({"in_lang": F.sum("here").over(Window.partitionBy("lang")),
-                               "least": F.min("here").over(Window.partitionBy("lang"))})
+    sizes = _known(sizes.withColumns({"in_lang": F.sum("here").over(Window.partitionBy("lang")),
+                                      "least": F.min("here").over(Window.partitionBy("lang"))}))
     passed = ~F.col("base_failed")
     own = F.when(passed & (F.col("here") >= MIN_GROUP), F.to_json(F.array("lang", "source")))
     # Only a language with a small source needs an estimate, which then rests on all of its sources.
     whole = F.when(passed & (F.col("least") < MIN_GROUP) & (F.col("in_lang") >= MIN_GROUP), F.to_json(F.array("lang")))
     judged = robust_distances(rows.join(sizes, ["lang", "source"], "left"), F.coalesce(own, whole), _vector(),
                               F.array_compact(F.array(own, whole)))
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
+
+
+def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          lang_column: str = "lang", source_column: str = "source") -> DataFrame:
+    """One row per document: ``doc``, the statistics, ``base_failed``, ``distance`` and ``kept``.
+
+    ``base_failed`` holds for texts under 50 words, and for those with over half of their words in
+    repeated runs of three. The others are judged by distance; those that failed take no part in
+    the estimates. Null languages and sources are groups of their own. The documents of a small
+    source are compared with all of their language; a language too small for that keeps its
+    documents, with a null distance.
+    """
+    judged = _judged(docs, F.col(id_column).alias("doc"), text_column, lang_column, source_column)
     return judged.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "distance", kept.alias("kept"))
+                         "base_failed", "distance", "kept")
+
 
+def keep_usual(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
+               source_column: str = "source") -> DataFrame:
+    """The documents that ``judge`` keeps. Columns stay as they are.
 
-def keep_usual(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               lang_column: str = "lang", source_column: str = "source") -> DataFrame:
-    """The documents that ``judge`` keeps. Columns stay as they are; a document without an id goes."""
-    kept = judge(docs, id_column, text_column, lang_column, source_column).where("kept").select(
-        F.col("doc").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_column] == kept["_kept"], "left_semi")
+    Each row is judged by itself, whatever its id: the documents are stored once beside their statistics.
+    """
+    judged = _judged(docs, F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
+                     text_column, lang_column, source_column)
+    return judged.where("kept").select("row.*")

@@ -16,10 +16,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeside.llm.components import connected_components
+from lakeside.llm.identity import with_key, without
 from lakeside.session import scratch_root
 
 SHINGLE_WORDS = 3
@@ -198,7 +199,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without those that are linked to one with a smaller id. Columns stay as they are."""
-    repeated = (near_duplicates(docs, id_column, text_column, words, max_bits)
-                .where("doc != component").select("doc"))
-    return docs.join(repeated, docs[id_column] == repeated["doc"], "left_anti")
+    """The documents without those that are linked to one with a smaller id. Columns stay as they are.
+
+    Different texts under one id are documents of their own. Of rows with equal id and text one stays.
+    A document without an id stays if all that it is linked to have none either, and is the first of them.
+    """
+    keyed = with_key(docs, id_column, text_column)
+    linked = near_duplicates(keyed, "key", "text", words, max_bits).where("doc != component")
+    kept = without(keyed, linked.select(F.col("doc").alias("gone")))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")

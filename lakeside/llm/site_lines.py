@@ -35,24 +35,28 @@ def boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAG
 
 
 def drop_boilerplate(docs: DataFrame, text_column: str = "text", site_column: str = "source",
-                     ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """The documents with such lines taken out of their text; ``n_dropped`` tells how many.
+                     ratio: float = RATIO, min_pages: int = MIN_PAGES, count_column: str | None = "n_dropped") -> DataFrame:
+    """The documents with such lines taken out of their text; ``count_column``, if given, tells how many.
 
-    All other columns and all documents stay, also one that loses all its lines. Documents without
-    a site count as one site. A null text stays null.
+    All other columns and all documents stay, also one that loses all its lines, and repeated ones.
+    Documents without a site count as one site. A null text stays null. An input column named like
+    ``count_column`` is replaced.
     """
-    site, text = F.coalesce(F.col(site_column).cast("string"), F.lit("")), F.col(text_column)
-    frequent = boilerplate(docs.select(site.alias("site"), text.alias("text")), ratio, min_pages)
     scratch_root(docs.sparkSession)
-    frequent = frequent.select(F.col("site").alias("_site"), F.col("drop").alias("_drop")).checkpoint()
-    if (frequent.agg(F.sum(F.size("_drop"))).first()[0] or 0) <= MOST_SENT:
+    # Columns go by place, so that no name of the input can be taken for one used here.
+    places = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    rows = docs.toDF(*places.values())
+    text, site = F.col(places[text_column]), F.coalesce(F.col(places[site_column]).cast("string"), F.lit(""))
+    frequent = boilerplate(rows.select(site.alias("site"), text.alias("text")), ratio, min_pages).checkpoint()
+    if (frequent.agg(F.sum(F.size("drop"))).first()[0] or 0) <= MOST_SENT:
         frequent = F.broadcast(frequent)
-    joined = docs.join(frequent, site == F.col("_site"), "left")
-    kept = F.when(F.arrays_overlap(_keys(text), "_drop"), F.filter(
-        F.arrays_zip(F.split(text, "\n").alias("line"), _keys(text).alias("key")),
-        lambda x: ~F.coalesce(F.array_contains(F.col("_drop"), x["key"]), F.lit(False)))["line"])
-    joined = joined.withColumn("_kept", kept)
-    return joined.select(*[
-        F.coalesce(F.array_join("_kept", "\n"), text).alias(text_column) if name == text_column else docs[name]
-        for name in docs.columns], F.coalesce(
-        F.size(F.split(text, "\n")) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0)).alias("n_dropped"))
+    lines = F.arrays_zip(F.split(text, "\n").alias("line"), _keys(text).alias("key"))
+    kept = F.when(F.arrays_overlap(_keys(text), "drop"), F.filter(
+        lines, lambda x: ~F.coalesce(F.array_contains(F.col("drop"), x["key"]), F.lit(False)))["line"])
+    joined = rows.join(frequent, site == F.col("site"), "left").withColumn("kept", kept)
+    out = {name: F.col(place) for name, place in places.items()}
+    out[text_column] = F.coalesce(F.array_join("kept", "\n"), text)
+    if count_column:
+        out[count_column] = F.coalesce(
+            F.size(F.split(text, "\n")) - F.when(F.col("kept").isNotNull(), F.size("kept")), F.lit(0))
+    return joined.select(*[column.alias(name) for name, column in out.items()])
