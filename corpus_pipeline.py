@@ -21,7 +21,7 @@ def reject_outliers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without the lines that many documents of their source share."""
-    cleaned = site_lines.drop_boilerplate(docs).drop("n_dropped")
+    cleaned = site_lines.drop_boilerplate(docs, count_column=None)
     return cleaned.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
 
 
