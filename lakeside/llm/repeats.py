@@ -34,6 +34,8 @@ from lakeside.llm.text_arrays import BYTE_SYMBOLS, SpanHashes, among, blocks, ex
 
 SHARD_BYTES = 12_000_000
 BLOCK_BYTES = 1_000_000
+#: A task works through its shards one after another, so there can be fewer partitions than shards.
+MOST_PARTITIONS = 20_000
 
 
 @dataclass(frozen=True)
@@ -212,7 +214,7 @@ def repeats(docs: DataFrame, id_column: str, text_column: str, scheme: Scheme,
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
     dealt = (texts.withColumn("shard", F.pmod(F.xxhash64("doc", "text"), F.lit(shards)).cast("int"))
-             .repartition(int(shards), "shard"))
+             .repartition(int(min(shards, MOST_PARTITIONS)), "shard"))
     passes = Passes(scheme, report)
 
     def with_texts(told: DataFrame, step: Callable, out: str) -> DataFrame:

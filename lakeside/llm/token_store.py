@@ -233,13 +233,14 @@ def read_definition(path: str | None = None) -> str:
 
 
 def write_tokens(docs: DataFrame, path: str, definition: str, id_column: str = "doc_id",
-                 text_column: str = "text", end_id: int = END_ID) -> None:
+                 text_column: str = "text", end_id: int = END_ID, shard_ids: int = SHARD_IDS) -> None:
     """Encode all texts and write them to a new folder, in ascending id order over its files.
 
     ``definition`` is a tokenizer file's text; its vocabulary must be under 65,536. A null or empty
     text has the end id only. Each row of the files is a shard: its documents (``docs``, with
-    ``counts`` ids each), the file's number and the ids before it there (``part``, ``before``), and
-    its ``symbols``, ``rules`` and first new symbol.
+    ``counts`` ids each), the file's number and the ids before it there (``part``, ``before``), the number
+    of its ids (``n``), and its ``symbols``, ``rules``, first new symbol and the ids that each new one
+    stands for (``lengths``).
     """
     size = Tokenizer.from_str(definition).get_vocab_size()
     if size >= SYMBOLS:
@@ -254,15 +255,16 @@ def write_tokens(docs: DataFrame, path: str, definition: str, id_column: str = "
 
         def shard() -> pa.RecordBatch:
             symbols, pairs = compress(np.concatenate(held), size)
-            values = {"part": part, "before": before, "counts": np.concatenate(counts),
-                      "first_new": size, "symbols": symbols.tobytes(), "rules": pairs.tobytes()}
+            lengths = expansion_lengths(pairs, size)[size:].astype("<u4")
+            values = {"part": part, "before": before, "n": total, "counts": np.concatenate(counts), "first_new": size,
+                      "symbols": symbols.tobytes(), "rules": pairs.tobytes(), "lengths": lengths.tobytes()}
             docs = pa.concat_arrays(names)
             return pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
                  *[pa.array([values[name]], kind) for name, kind in
-                   (("part", pa.int32()), ("before", pa.int64()), ("counts", pa.list_(pa.int32())),
-                    ("first_new", pa.int32()), ("symbols", pa.binary()), ("rules", pa.binary()))]],
-                ["docs", "part", "before", "counts", "first_new", "symbols", "rules"])
+                   (("part", pa.int32()), ("before", pa.int64()), ("n", pa.int64()), ("counts", pa.list_(pa.int32())),
+                    ("first_new", pa.int32()), ("symbols", pa.binary()), ("rules", pa.binary()), ("lengths", pa.binary()))]],
+                ["docs", *values])
 
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
@@ -272,15 +274,52 @@ def write_tokens(docs: DataFrame, path: str, definition: str, id_column: str = "
                 held.append(np.insert(ids, np.cumsum(lengths), end_id))
                 counts.append(lengths + 1)
                 total += len(held[-1])
-                if total >= SHARD_IDS:
+                if total >= shard_ids:
                     yield shard()
                     before, total, names, held, counts = before + total, 0, [], [], []
         if held:
             yield shard()
 
     (texts.repartitionByRange("doc").sortWithinPartitions("doc")
-     .mapInArrow(run, f"docs array<{kind}>, part int, before long, counts array<int>, first_new int, "
-                      "symbols binary, rules binary").write.parquet(path))
+     .mapInArrow(run, f"docs array<{kind}>, part int, before long, n long, counts array<int>, first_new int, "
+                      "symbols binary, rules binary, lengths binary").write.parquet(path))
+
+
+def _with_first(shards: DataFrame) -> DataFrame:
+    """Add ``first``, the number of ids in all shards before."""
+    # One row per file: few enough to number in one task and to send everywhere.
+    starts = shards.groupBy("part").agg(F.sum("n").alias("n")).select("part", F.coalesce(F.sum("n").over(
+        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("skipped"))
+    return shards.join(F.broadcast(starts), "part").withColumn("first", F.col("before") + F.col("skipped")).drop("skipped")
+
+
+def _decoded(shard: dict[str, pa.Scalar], start: int = 0, count: int | None = None) -> np.ndarray:
+    """Ids of a shard from place ``start`` on, as little-endian unsigned 32-bit integers."""
+    symbols, first_new = np.frombuffer(shard["symbols"].as_py(), np.uint16), shard["first_new"].as_py()
+    lengths = np.append(np.ones(first_new, np.int64), np.frombuffer(shard["lengths"].as_py(), "<u4"))
+    return read_range(symbols, np.frombuffer(shard["rules"].as_py(), np.uint32), lengths, first_new, start, count).astype("<u4")
+
+
+def read_span(spark: SparkSession, path: str, start: int, count: int) -> DataFrame:
+    """The ids from place ``start`` of the corpus on, at most ``count``: rows (``start``, ``ids``), one for each shard
+    that holds some of them. Other shards aren't decoded, and of files without such shards only their sizes are read.
+    """
+    shards = spark.read.parquet(path)
+    wanted = _with_first(shards.select("part", "before", "n")).where(
+        (F.col("first") < start + count) & (F.col("first") + F.col("n") > start)).drop("n")
+    low, high = wanted.agg(F.min("part"), F.max("part")).first()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                shard = {name: batch[name][row] for name in batch.schema.names}
+                first = shard["first"].as_py()
+                from_, to = max(start, first), start + count
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([from_]), pa.array([_decoded(shard, from_ - first, to - from_).tobytes()])], ["start", "ids"])
+
+    return (shards.where(F.col("part").between(F.lit(low), F.lit(high))).join(wanted, ["part", "before"])
+            .select("first", "first_new", "symbols", "rules", "lengths").mapInArrow(run, "start long, ids binary"))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -291,23 +330,17 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     shards = spark.read.parquet(path)
     kind = shards.schema["docs"].dataType.elementType.simpleString()
-    # One row per file: few enough to number in one task and to send everywhere.
-    totals = shards.groupBy("part").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    starts = totals.select("part", F.coalesce(F.sum("n").over(
-        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("skipped"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 get = {name: batch[name][row] for name in batch.schema.names}
-                rules, first_new = np.frombuffer(get["rules"].as_py(), np.uint32), get["first_new"].as_py()
-                ids = read_range(np.frombuffer(get["symbols"].as_py(), np.uint16), rules,
-                                 expansion_lengths(rules, first_new), first_new).astype("<u4")
+                ids = _decoded(get)
                 places = np.concatenate([[0], np.cumsum(get["counts"].values.to_numpy())])
                 yield pa.RecordBatch.from_arrays(
-                    [get["docs"].values, pa.array(places[:-1] + get["before"].as_py() + get["skipped"].as_py()),
+                    [get["docs"].values, pa.array(places[:-1] + get["first"].as_py()),
                      pa.Array.from_buffers(pa.binary(), len(places) - 1, [
                          None, pa.py_buffer((places * 4).astype(np.int32)), pa.py_buffer(ids)])],
                     ["doc", "start", "ids"])
 
-    return shards.join(F.broadcast(starts), "part").mapInArrow(run, f"doc {kind}, start long, ids binary")
+    return _with_first(shards).mapInArrow(run, f"doc {kind}, start long, ids binary")

@@ -68,10 +68,16 @@ def test_token_files(spark, tmp_path):
     rows = [*enumerate(texts()), (10_000, None)]
     random.Random(7).shuffle(rows)
     path = str(tmp_path / "tokens")
-    token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), path, definition)
+    token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), path, definition,
+                             shard_ids=3000)
     found = {r.doc: r for r in token_store.read_tokens(spark, path).collect()}
     library, start = Tokenizer.from_str(definition), 0
     for number, text in sorted(rows):
         ids = library.encode(text or "", add_special_tokens=False).ids + [0]
         assert found[number].start == start and np.frombuffer(found[number].ids, "<u4").tolist() == ids, text
         start += len(ids)
+    whole = np.concatenate([np.frombuffer(found[number].ids, "<u4") for number, _ in sorted(rows)]).tolist()
+    for first, count in ((0, len(whole)), (5, 1), (len(whole) // 3, len(whole) // 2), (len(whole) - 2, 99), (len(whole), 5), (3, 0)):
+        parts = token_store.read_span(spark, path, first, count).orderBy("start").collect()
+        assert [r.start for r in parts[:1]] == [first][:len(parts)]
+        assert [i for r in parts for i in np.frombuffer(r.ids, "<u4").tolist()] == whole[first:first + count]
