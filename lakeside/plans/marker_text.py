@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeside.operators import marker_text as ops
 from lakeside.session import new_folder
-from lakeside.sources.tables import read_table
+from lakeside.sources.tables import read_table, write_lines
 
 
 def marker_text_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,10 +15,11 @@ def marker_text_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def marker_text_encode(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """Encode every line, write the encoded text files, and return the encoded rows."""
-    lines = read_table(spark, tables_dir, "marked_lines")
-    ops.write_encoded_text(lines, new_folder(spark, "marked-text"), seed=seed)
-    return ops.encode(lines, seed=seed)
+    """Encode every line once, write the encoded text files, and return the encoded rows."""
+    path = new_folder(spark, "marked-text")
+    encoded = ops.encode(read_table(spark, tables_dir, "marked_lines"), seed=seed).checkpoint()
+    write_lines(encoded, path)
+    return encoded
 
 
 # Every marker deleted (DuckDB's regexp_replace needs 'g' to replace all matches).

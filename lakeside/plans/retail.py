@@ -58,10 +58,10 @@ def three_channel_customer_days(spark: SparkSession, tables_dir: str, year: int
     three. NULL names are equal.
     """
     days = read_table(spark, tables_dir, "date_dim").where(F.col("d_year") == year)
-    lines = (read_table(spark, tables_dir, "store_sales")
-             .select("ss_sold_date_sk", "ss_customer_sk", F.pmod("ss_item_sk", F.lit(3)).alias("channel")).distinct())
-    buyers = (lines.join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
-              .join(read_table(spark, tables_dir, "shoppers"), F.col("ss_customer_sk") == F.col("c_customer_sk")))
+    # Only the year's lines are searched for repeats.
+    lines = (read_table(spark, tables_dir, "store_sales").join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+             .select("d_date", "ss_customer_sk", F.pmod("ss_item_sk", F.lit(3)).alias("channel")).distinct())
+    buyers = (lines.join(read_table(spark, tables_dir, "shoppers"), F.col("ss_customer_sk") == F.col("c_customer_sk")))
     return (buyers.groupBy("c_last_name", "c_first_name", "d_date")
             .agg(F.bit_or(F.expr("shiftleft(1, CAST(channel AS INT))")).alias("channels"))
             .agg(F.count(F.when(F.col("channels") == 7, 1)).alias("customer_days")))
