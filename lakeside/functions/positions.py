@@ -30,3 +30,20 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     numbered = sorted_rows.join(F.broadcast(starts), "_part")
     return (numbered.withColumn(name, (F.col("_start") + local_index + 1).cast("int"))
             .drop("_part", "_local", "_start"))
+
+
+def with_previous(df: DataFrame, group: list[str], order: str, column: str, name: str) -> DataFrame:
+    """Add ``name``: ``struct(column)`` of the row before in its group, by ``order``; NULL for a group's first row.
+
+    ``order`` is unique within a group and never NULL. A group of any size is spread over tasks: rows are range
+    partitioned by group and order, so the row before a range's first one is the last of the range before, and there is
+    one such row per range to send to all tasks.
+    """
+    ranged = df.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    last = ranged.groupBy("_range").agg(
+        F.max_by(F.struct(F.struct(*group).alias("group"), F.struct(column).alias("value")), F.struct(*group, order)).alias("_last"))
+    carried = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_carried"))
+    inside = F.lag(F.struct(column)).over(Window.partitionBy("_range", *group).orderBy(order))
+    before = F.when(F.col("_carried.group").eqNullSafe(F.struct(*group)), F.col("_carried.value"))
+    return (ranged.withColumn(name, inside).join(F.broadcast(carried), "_range")
+            .withColumn(name, F.coalesce(F.col(name), before)).drop("_range", "_carried"))

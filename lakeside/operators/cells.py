@@ -21,6 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeside.functions.positions import with_previous
 from lakeside.session import new_folder
 from lakeside.sources.tables import drop_table
 
@@ -57,6 +58,21 @@ def current_cells(puts: DataFrame, families: Iterable[str] = DECLARED_FAMILIES)
     return won.select(*COORDINATE, "_w.value", "_w.version", "_w.seq")
 
 
+def cell_history(puts: DataFrame, families: Iterable[str] = DECLARED_FAMILIES) -> DataFrame:
+    """Every value that a cell has held: ``value`` from version ``valid_from`` until ``valid_to`` (NULL: still).
+
+    Of puts tied on version the one stored later counts, as for current cells. Consecutive puts of one value are
+    one period. A cell with very many puts is spread over tasks.
+    """
+    versions = declared(puts, families).groupBy(*COORDINATE, "version").agg(F.max_by("value", "seq").alias("value"))
+    before = with_previous(versions, COORDINATE, "version", "value", "_before")
+    changes = before.where(F.col("_before").isNull() | ~F.col("_before.value").eqNullSafe(F.col("value")))
+    # The bitwise complement turns the order of versions round, so the change before is the next one in time.
+    backwards = changes.select(*COORDINATE, "value", "version", F.bitwise_not("version").alias("_reversed"))
+    return with_previous(backwards, COORDINATE, "_reversed", "version", "_next").select(
+        *COORDINATE, "value", F.col("version").alias("valid_from"), F.col("_next.version").alias("valid_to"))
+
+
 def merge_puts(state: DataFrame, puts: DataFrame,
                families: Iterable[str] = DECLARED_FAMILIES) -> DataFrame:
     """New state after a batch of puts: a put replaces a cell only if it wins under the same

@@ -43,6 +43,14 @@ def cell_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_state(spark, tables_dir).select(*ops.CELL_COLUMNS)
 
 
+def cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value every cell held, from which version until which; puts that name an undeclared family are stored
+    in a table of their own."""
+    puts = read_puts(spark, tables_dir)
+    save_as_table(ops.undeclared(puts), f"{new_database(spark, 'cells')}.student_set_aside")
+    return ops.cell_history(puts)
+
+
 def class_score_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each class's mean score in every subject, from the current cells.
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeside.operators import ratings as ops
-from lakeside.operators import recommendations
+from lakeside.operators import recommendations, similarity
 from lakeside.session import new_database, scratch_root
 from lakeside.sources.tables import read_table, save_as_table
 
@@ -72,6 +73,18 @@ def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, err
     return recommendations.recommend(recommendations.learn(rates), ratings, movies, k)
 
 
+def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, min_common: int = 5,
+                   min_similarity: float = 0.01) -> DataFrame:
+    """The ``k`` catalog movies most like every movie, judged by the raters who rated both."""
+    ratings, movies = _t(spark, tables_dir, "ratings", "movies")
+    scratch_root(spark)
+    rates = recommendations.latest_rates(ratings).join(movies.select("movieid"), "movieid", "left_semi").checkpoint()
+    pairs = similarity.similar_pairs(similarity.centred(rates).checkpoint(), min_common, min_similarity)
+    names = movies.select(F.col("movieid").alias("similar_movieid"), F.col("moviename").alias("similar_name"))
+    return similarity.most_similar(pairs, k).join(names, "similar_movieid").select(
+        "movieid", "position", "similar_movieid", "similar_name", "similarity", "common_raters")
+
+
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rate and counts per catalog movie with ratings."""
     ratings, movies = _t(spark, tables_dir, "ratings", "movies")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeside.operators import cardinality, retail
@@ -51,6 +51,26 @@ def store_weekday_sales(spark: SparkSession, tables_dir: str, year: int = 2000)
             .agg(*[F.sum(day).cast("decimal(17,2)").alias(f"{day[:3].lower()}_sales") for day in WEEKDAYS]))
 
 
+def regional_sales_ranking(spark: SparkSession, tables_dir: str, year: int = 2000) -> DataFrame:
+    """TPC-DS q70: one year's sales by state and county, with subtotals, each ranked within its parent.
+
+    Lines are summed per store key before they meet the stores, so subtotals and ranks work on few rows. A NULL
+    county is a county of its own.
+    """
+    days = read_table(spark, tables_dir, "date_dim").where(F.col("d_year") == year)
+    sales = read_table(spark, tables_dir, "store_sales").join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+    by_key = sales.groupBy("ss_store_sk").agg(F.sum("ss_net_paid").alias("paid"))
+    stores = read_table(spark, tables_dir, "stores")
+    # Level 0 is a county, 1 a state, 2 everything.
+    level = (F.grouping("s_state") + F.grouping("s_county")).cast("int")
+    totals = (by_key.join(stores, F.col("ss_store_sk") == F.col("s_store_sk")).rollup("s_state", "s_county")
+              .agg(level.alias("lochierarchy"), F.sum("paid").cast("decimal(17,2)").alias("total_sum"))
+              .where(F.col("total_sum").isNotNull()))
+    parent = Window.partitionBy("lochierarchy", F.when(F.col("lochierarchy") == 0, F.col("s_state")))
+    return totals.select("lochierarchy", "s_state", "s_county", "total_sum",
+                         F.rank().over(parent.orderBy(F.col("total_sum").desc())).alias("rank_within_parent"))
+
+
 def three_channel_customer_days(spark: SparkSession, tables_dir: str, year: int = 2000) -> DataFrame:
     """TPC-DS q38: how many customers, by name, bought through all three channels on one day.
 
@@ -134,3 +154,17 @@ FROM household_demographics
 WHERE hd_buy_potential IN ('>10000', 'unknown') AND hd_vehicle_count > 0
   AND hd_dep_count / hd_vehicle_count > 1
 """
+
+# Sales of 2000 by state and county with subtotals, ranked within the parent.
+REGIONAL_SALES_RANKING_SQL = """
+WITH totals AS (
+  SELECT CAST(grouping(s_state) + grouping(s_county) AS INTEGER) AS lochierarchy, s_state, s_county,
+         CAST(sum(ss_net_paid) AS DECIMAL(17,2)) AS total_sum
+  FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN stores ON ss_store_sk = s_store_sk
+  WHERE d_year = 2000
+  GROUP BY ROLLUP (s_state, s_county)
+)
+SELECT *, CAST(rank() OVER (PARTITION BY lochierarchy, CASE WHEN lochierarchy = 0 THEN s_state END
+                            ORDER BY total_sum DESC) AS INTEGER) AS rank_within_parent
+FROM totals WHERE total_sum IS NOT NULL
+"""

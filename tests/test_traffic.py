@@ -152,3 +152,26 @@ def test_site_traffic(spark):
     found = traffic.site_traffic(spark.createDataFrame([(text,) for text in lines], "value string"))
     assert sorted(map(tuple, found.collect()), key=str) == sorted([
         ("a.example", 3, 2.0, 30, 60, 90), ("A.example", 1, 0.0, -5, 20, 15), (None, 2, 2.0, 20, 40, 60)], key=str)
+
+
+def test_site_percentiles(spark):
+    """Made-up lines: few requests exactly, many within half a percent of the ranks."""
+    def line(site, up, down):
+        return "\t".join(["1", "130", "mac", "1.2.3.4", site, "web", "1", "1", str(up), str(down), "200"])
+
+    sizes = {"few": [5, 1, 9, 2**62 + 1], "many": [i * i for i in range(60_000)], "same": [2**60 + 1] * 7}
+    lines = [(line(site, size - 1, 1),) for site, of in sizes.items() for size in of] + [("bad",), (line("few", "x", 1),)]
+    found = {r.site: r for r in traffic.site_percentiles(spark.createDataFrame(lines, "value string")).collect()}
+    assert set(found) == set(sizes)
+    for site, of in sizes.items():
+        row = found[site]
+        assert row.requests == len(of) and row.p50 <= row.p95 <= row.p99
+        for share, estimate in [(0.5, row.p50), (0.95, row.p95), (0.99, row.p99)]:
+            assert sum(s < estimate for s in of) / len(of) <= share + 0.005
+            assert sum(s <= estimate for s in of) / len(of) >= share - 0.005
+
+
+def test_request_size_beyond_64_bits_raises(spark):
+    fields = ["1", "130", "mac", "1.2.3.4", "a", "web", "1", "1", str(2**63 - 1), "1", "200"]
+    with pytest.raises(Exception, match="64-bit overflow in request size"):
+        traffic.site_percentiles(spark.createDataFrame([("\t".join(fields),)], "value string")).collect()
