@@ -85,7 +85,8 @@ def find_passages(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
 
     Case and punctuation don't count. A run of 13 words with up to two replaced is an overlap; the
     row gives the stretch from the first to the last such run. A document that holds a passage
-    twice has two rows. Null and empty texts on either side match nothing. The documents are read
+    twice has two rows. Null and empty texts on either side match nothing, and neither do tests of
+    fewer than ``SHORTEST`` words, which also turn up in clean texts. The documents are read
     once for each block of tests, and never shuffled.
     """
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
