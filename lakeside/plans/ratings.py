@@ -79,7 +79,7 @@ def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10, min_common
     ratings, movies = _t(spark, tables_dir, "ratings", "movies")
     scratch_root(spark)
     rates = recommendations.latest_rates(ratings).join(movies.select("movieid"), "movieid", "left_semi").checkpoint()
-    pairs = similarity.similar_pairs(similarity.centred(rates).checkpoint(), min_common, min_similarity)
+    pairs = similarity.similar_pairs(similarity.centred(rates).checkpoint(), min_common, min_similarity, k=k)
     names = movies.select(F.col("movieid").alias("similar_movieid"), F.col("moviename").alias("similar_name"))
     return similarity.most_similar(pairs, k).join(names, "similar_movieid").select(
         "movieid", "position", "similar_movieid", "similar_name", "similarity", "common_raters")

@@ -51,6 +51,32 @@ def test_blocks_of_any_size_give_every_pair(spark, raters, movies):
     assert not best
 
 
+def test_many_movies_with_few_raters(spark):
+    picked = random.Random(5)
+    rates = [(u, m, float(picked.randint(1, 5))) for u in range(200) for m in picked.sample(range(1500), 20)]
+    diffs = ops.centred(spark.createDataFrame(rates, "userid long, movieid long, rate double"))
+    found = {(r.movieid, r.similar_movieid): (r.similarity, r.common_raters) for r in ops.similar_pairs(diffs, 2).collect()}
+    assert found | {(b, a): value for (a, b), value in found.items()} == every_pair(rates, 2, 0.01)
+
+
+def test_a_longer_table_is_not_sent_more_often():
+    assert ops.block_count(10_000_000, 400_000) == ops.block_count(100_000, 4_000)
+    assert ops.block_count(10 * ops.RATES, 1000) == 10  # a task holds two blocks
+
+
+def test_pairs_that_are_among_no_movies_best_are_left_where_they_are_found(spark):
+    picked = random.Random(7)
+    rates = [(u, m, float(picked.randint(1, 5))) for u in range(30) for m in range(120) if picked.random() < 0.6]
+    diffs = ops.centred(spark.createDataFrame(rates, "userid long, movieid long, rate double")).checkpoint()
+    every, few = ops.similar_pairs(diffs, 3).checkpoint(), ops.similar_pairs(diffs, 3, k=1).checkpoint()
+    assert few.count() <= 120 * ops.LEAST_BLOCKS < every.count()
+
+    def best(pairs):
+        return sorted((r.movieid, r.similar_movieid, r.position, r.common_raters) for r in ops.most_similar(pairs, 1).collect())
+
+    assert best(few) == best(every)
+
+
 def test_no_ratings(spark):
     diffs = ops.centred(spark.createDataFrame([], "userid long, movieid long, rate double"))
     assert ops.most_similar(ops.similar_pairs(diffs)).count() == 0
