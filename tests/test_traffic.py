@@ -50,6 +50,15 @@ def test_extract_counts_from_the_end(spark):
                    ("+1", -3, 4, True)}
 
 
+def test_null_empty_and_repeated_lines(spark):
+    parsed = traffic.parse_flow_lines(_lines(spark, [None, "", "\t\t", GOLDEN[2], GOLDEN[2], "5\t6\t200", "\t\t1\t2\t3"]))
+    assert sorted(map(tuple, traffic.totals(parsed).collect())) == [("", 1, 2, 3), ("0138", 14, 316, 330), ("6", 5, 6, 11)]
+    bad = parsed.where("NOT valid").select("line", "phone", "up_flow", "down_flow", "reason").collect()
+    assert sorted(map(tuple, bad), key=str) == [
+        ("", None, None, None, "too_few_fields"), ("\t\t", None, None, None, "too_few_fields"),
+        (None, None, None, None, "bad_up_flow")]
+
+
 def test_strict_job_fails_and_writes_nothing(spark, tmp_path):
     out = str(tmp_path / "strict")
     with pytest.raises(Exception, match="malformed traffic log line"):
