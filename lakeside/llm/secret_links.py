op1_credential_links: search each text once for the weak parts of credentials

Symptom: Nearly all of the CPU time goes into searching texts with regular expressions, far more than their number explains.
Evidence: Paragraph breaks matter only beside weak parts, and to learn whether there are any, all three weak patterns ran over every text a second time as one large pattern. It took about as long as all other searches together. On 0.51 GB: 1044 CPU seconds a GB (tasks 1049, JVM CPU 1042, GC 2).
Fix: The parts of each kind are found in a projection of their own, and the search for breaks asks whether it found weak ones.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 823 -> 430 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 64 -> 27 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7441 -> 3091 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 177 -> 70 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 321 -> 221 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -64,11 +64,13 @@ def _pieces(text: Column, kind: str, pattern: str) -> Column:
 def find_spans(texts: DataFrame, keys: list[str], reach: int = REACH) -> DataFrame:
     """Rows (keys, ``kind``, ``start``, ``end``) for the column ``text`` of rows with distinct keys."""
     text = F.col("text")
-    parts = {kind: _pieces(text, kind, pattern) for kind, pattern in (STRONG | WEAK).items()}
-    weak = text.rlike("|".join(WEAK.values()))
-    parts["break"] = F.when(weak, _pieces(text, "break", _BREAK))
+    found = texts.select(*keys, "text", *[_pieces(text, kind, pattern).alias(f"_{kind}")
+                                          for kind, pattern in (STRONG | WEAK).items()])
+    # Breaks matter only to weak parts. Whether there are any is known by now, without another search.
+    weak = F.coalesce(*[f"_{kind}" for kind in WEAK])
+    parts = [*[f"_{kind}" for kind in KINDS], F.when(weak.isNotNull(), _pieces(text, "break", _BREAK))]
     empty = F.array().cast("array<struct<kind:string,number:int,gap:int,match:string>>")
-    rows = (texts.select(*keys, F.explode(F.concat(*[F.coalesce(p, empty) for p in parts.values()])).alias("part"))
+    rows = (found.select(*keys, F.explode(F.concat(*[F.coalesce(part, empty) for part in parts])).alias("part"))
             .select(*keys, "part.*").distinct().repartition(*keys))
     along = Window.partitionBy(*keys, "kind").orderBy("number")
     value = F.regexp_extract("match", STRONG["assign"], 2)
