op1_credential_links: look at the next letter before trying every name of a credential

Symptom: Searching texts still takes nearly all of the CPU time.
Evidence: At every place in a text, the patterns tried up to a dozen names one by one, though few places begin with a letter that any name begins with. On 0.51 GB: 567 CPU seconds a GB (tasks 593, JVM CPU 564, GC 2).
Fix: Each pattern with many names first asks for one of their first letters. It matches the same texts as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 823 -> 430 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 64 -> 27 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7441 -> 3091 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 177 -> 70 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 321 -> 221 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -19,9 +19,10 @@ _VALUE = "[A-Za-z0-9+/_.=-]"
 
 #: Findings that need no company, in the order in which those at one place are listed. The least
 #: lengths of access and hex are part of the pattern; that of an assigned value is checked later,
-#: as a match with a short value uses up its text.
+#: as a match with a short value uses up its text. Patterns with many names first look at the next
+#: letter, here and below: most places in a text are passed over without trying every name.
 STRONG = {
-    "assign": rf"(?i:(password|passwd|secret|token|api_?key)){_NAME}({_VALUE}+)",
+    "assign": rf"(?i:(?=[psta])(password|passwd|secret|token|api_?key)){_NAME}({_VALUE}+)",
     "access": "AKIA[A-Z0-9]{12,}",
     "hex": "[0-9a-f]{32,}",
 }
@@ -36,12 +37,12 @@ _BARE = (r"(?<![A-Za-z0-9+/_.-])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z
 #: Parts that say little alone. The short secrets are those that are no strong finding. An access
 #: key id is no secret, also where it is called an access key.
 WEAK = {
-    "login": rf"(?i:{_START}(?:user(?:name)?|login|account|client_?id|access_?id){_NAME}[A-Za-z0-9_.@+-]{{3,}})",
-    "key": rf"(?:(?i:{_START}(?:(?:pass|pwd|passphrase|auth|credentials?){_NAME}{_VALUE}{{4,}}"
+    "login": rf"(?i:(?=[ulac]){_START}(?:user(?:name)?|login|account|client_?id|access_?id){_NAME}[A-Za-z0-9_.@+-]{{3,}})",
+    "key": rf"(?:(?i:(?=[pacst]){_START}(?:(?:pass|pwd|passphrase|auth|credentials?){_NAME}{_VALUE}{{4,}}"
            rf"|(?:password|passwd|secret|token|api_?key){_NAME}{_VALUE}{{4,7}}(?!{_VALUE})"
            rf"|(?:secret[_\x20-]?(?:access[_\x20-]?)?|access[_\x20-]?)key{_NAME}(?!AKIA){_VALUE}{{4,}}))|{_BARE})",
-    "endpoint": r"(?i:\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{4,}"
-                rf"|{_START}(?:host|endpoint|server){_NAME}[A-Za-z0-9.-]{{4,}})",
+    "endpoint": r"(?i:(?=[hfsjpmrae])(?:\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{4,}"
+                rf"|{_START}(?:host|endpoint|server){_NAME}[A-Za-z0-9.-]{{4,}}))",
 }
 KINDS = [*STRONG, *WEAK]
 SECRETS = ["assign", "hex", "key"]
